@@ -311,3 +311,27 @@ def rank_by_document(spark: SparkSession, tables_dir: str, min_n: int = 4) -> Da
     """``work_id, word, n, tf, rank``: dense rank of frequent words per work."""
     tf = term_frequency_query(spark, tables_dir).where(F.col("n") > F.lit(min_n))
     return ranking.dense_rank_by(tf, "n", "work_id").select("work_id", "word", "n", "tf", "rank")
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``work_id, estimate``: distinct kept words per work, plus a null-id corpus row."""
+    from corpuslab.operators.sketches import approx_distinct
+
+    return approx_distinct(corpus.kept_tokens(spark, tables_dir), "word", "work_id")
+
+
+def approx_tf_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``work_id, count, q25, q50, q75, q99`` of term frequency per work."""
+    from corpuslab.operators.sketches import approx_quantiles
+
+    return approx_quantiles(term_frequency_query(spark, tables_dir), "tf", "work_id")
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
+    """``word, n_est``: heavy-hitter words and count estimates from mergeable summaries."""
+    from corpuslab.operators.sketches import heavy_hitters
+
+    return heavy_hitters(corpus.kept_tokens(spark, tables_dir), phi, eps)

@@ -64,6 +64,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def exact_glob(path: str) -> str:
+    """A glob matching exactly ``path``.
+
+    Spark's file stream source takes a folder or a glob; wrapping the last
+    character in brackets lets a single landed file be streamed as it is.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

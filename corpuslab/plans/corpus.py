@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.operators.frequency import term_counts
 from corpuslab.operators.tokens import remove_stop_words, tokenize_words
+from corpuslab.session import cut_lineage
 from corpuslab.sources.books import read_text_corpus
 from corpuslab.sources.lexicon import stop_lexicon
 from corpuslab.sources.tables import read_table
@@ -41,8 +42,14 @@ def kept_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counts_by_work(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``work_id, word, n`` after stop-word removal."""
-    return term_counts(kept_tokens(spark, tables_dir), "work_id")
+    """``work_id, word, n`` after stop-word removal.
+
+    The count table is far smaller than the token stream and feeds several
+    branches of every scoring query (totals, document frequencies, ranks), so
+    it is materialised once to checkpoint storage instead of re-tokenising
+    the corpus in each branch.
+    """
+    return cut_lineage(term_counts(kept_tokens(spark, tables_dir), "work_id"))
 
 
 def catalogued_authors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ line can be fetched again later (a revision) and exact copies of a row can
 repeat. The current version of a line is the one with the greatest
 ``fetched_at``; on a tie the greatest text wins, with null below every string.
 
-Boilerplate sits outside a start marker line and an end marker line. Markers
-are found with one small aggregation per work and joined back, so no window
-ever holds a whole work in one task (one anthology can hold a large share of
-all lines).
+Boilerplate sits outside a start marker line and an end marker line. Marker
+positions are found from the few marker candidate lines, materialised as a
+one-row-per-work table and broadcast back, so the lines are never regrouped
+by work and no task ever holds a whole work (one anthology can hold a large
+share of all lines).
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.session import cut_lineage
+
 START_MARKER = "*** START OF"
 END_MARKER = "*** END OF"
 
@@ -98,8 +101,45 @@ def _inside(bounds_start, bounds_end):
     )
 
 
+# Bounds tables up to this many works are shipped to every task.
+BROADCAST_BOUNDS_LIMIT = 5_000_000
+
+
+def marker_bounds(
+    lines: DataFrame, start: str = START_MARKER, end: str = END_MARKER
+) -> DataFrame:
+    """Boilerplate bounds per work, computed from marker candidates only.
+
+    ``lines`` may hold several versions per line. Only (work, line) keys that
+    ever carried a marker are merged to their current version, so the work is
+    a small side computation. The result is materialised (one row per work
+    with a marker) so its size is known before it is broadcast.
+    """
+    text = strip_carriage_return(F.col("text"))
+    candidate = _starts_with_marker(text, start) | _starts_with_marker(text, end)
+    keys = lines.where(candidate).select("work_id", "line_no").distinct()
+    versions = lines.join(keys, ["work_id", "line_no"], "left_semi")
+    current = latest_lines(versions).select("work_id", "line_no", strip_carriage_return(F.col("text")).alias("text"))
+    return cut_lineage(boilerplate_bounds(current, start, end))
+
+
+def attach_bounds(current: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Left-join bounds on ``work_id`` without re-partitioning the lines by work.
+
+    A broadcast keeps the lines in their (work, line) partitioning, so a very
+    large work never lands in one task; above the size limit a shuffle join
+    (with adaptive skew splitting) is used instead.
+    """
+    if bounds.count() <= BROADCAST_BOUNDS_LIMIT:
+        bounds = F.broadcast(bounds)
+    return current.join(bounds, "work_id", "left")
+
+
 def body_lines(
-    current: DataFrame, start: str = START_MARKER, end: str = END_MARKER
+    current: DataFrame,
+    start: str = START_MARKER,
+    end: str = END_MARKER,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Lines strictly between the markers of each work, without null text.
 
@@ -107,12 +147,13 @@ def body_lines(
     missing start marker cuts nothing at the top, a missing end marker
     nothing at the bottom. Blank lines are kept.
     """
+    if bounds is None:
+        bounds = marker_bounds(current, start, end)
     cleaned = current.select(
         "work_id", "line_no", strip_carriage_return(F.col("text")).alias("text")
     )
-    bounds = boilerplate_bounds(cleaned, start, end)
     return (
-        cleaned.join(bounds, "work_id", "left")
+        attach_bounds(cleaned, bounds)
         .where(_inside(F.col("start_line"), F.col("end_line")) & F.col("text").isNotNull())
         .select("work_id", "line_no", "text")
     )
@@ -127,20 +168,21 @@ def read_text_corpus(
     """Body lines of the chosen works (all by default), one row per line."""
     if ids is not None:
         lines = lines.where(F.col("work_id").isin([int(i) for i in ids]))
-    return body_lines(latest_lines(lines), start, end)
+    bounds = marker_bounds(lines, start, end)
+    return body_lines(latest_lines(lines), start, end, bounds)
 
 
 def boilerplate_report(
     lines: DataFrame, start: str = START_MARKER, end: str = END_MARKER
 ) -> DataFrame:
     """Per work: where boilerplate was cut and how many lines were kept or dropped."""
+    bounds = marker_bounds(lines, start, end)
     current = latest_lines(lines).select(
         "work_id", "line_no", strip_carriage_return(F.col("text")).alias("text")
     )
-    bounds = boilerplate_bounds(current, start, end)
     kept = _inside(F.col("start_line"), F.col("end_line")) & F.col("text").isNotNull()
     return (
-        current.join(bounds, "work_id", "left")
+        attach_bounds(current, bounds)
         .groupBy("work_id")
         .agg(
             F.first("start_line").alias("start_line"),

@@ -3,6 +3,11 @@
 Tokens are produced by a built-in generator (``posexplode`` over a regex
 extraction) in the same stage as the scan. Stop words are removed with an
 anti join against a lexicon whose size is checked before it is broadcast.
+
+The token array is computed once per row. Generators use the ``_outer``
+form followed by a null filter: for a plain generator the optimizer infers a
+``size(array) > 0`` filter and pushes it below the projection, which would
+inline (and so repeat) the regex extraction for every row.
 """
 
 from __future__ import annotations
@@ -26,7 +31,10 @@ def tokenize_words(lines: DataFrame, text: str = "text", keys: Sequence[str] | N
     """
     if keys is None:
         keys = [c for c in lines.columns if c != text]
-    return lines.select(*keys, F.posexplode(word_tokens(F.col(text))).alias("pos", "word"))
+    return (
+        lines.select(*keys, F.posexplode_outer(word_tokens(F.col(text))).alias("pos", "word"))
+        .where(F.col("pos").isNotNull())
+    )
 
 
 def lexicon_for_join(lexicon: DataFrame, limit: int = BROADCAST_LEXICON_LIMIT) -> DataFrame:
@@ -56,15 +64,19 @@ def tokenize_ngrams(lines: DataFrame, text: str = "text", keys: Sequence[str] |
     """
     if keys is None:
         keys = [c for c in lines.columns if c != text]
-    toks = word_tokens(F.col(text))
+    # The token array is its own column, so the pairing below reads it
+    # instead of re-running the regex for each reference.
+    toks = F.col("_toks")
     pairs = F.zip_with(
         F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))),
         F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))),
         lambda a, b: F.struct(a.alias("word1"), b.alias("word2")),
     )
     return (
-        lines.select(*keys, F.when(F.size(toks) >= 2, pairs).alias("_pairs"))
-        .select(*keys, F.posexplode("_pairs").alias("pos", "_pair"))
+        lines.select(*keys, word_tokens(F.col(text)).alias("_toks"))
+        .select(*keys, F.when(F.size(toks) >= 2, pairs).alias("_pairs"))
+        .select(*keys, F.posexplode_outer("_pairs").alias("pos", "_pair"))
+        .where(F.col("pos").isNotNull())
         .select(*keys, "pos", F.col("_pair.word1").alias("word1"), F.col("_pair.word2").alias("word2"))
     )
 

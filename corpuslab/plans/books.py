@@ -15,6 +15,7 @@ from corpuslab.operators import compare, graph, ranking, summaries
 from corpuslab.operators.frequency import document_totals, term_counts, term_frequency, tf_idf, word_shares
 from corpuslab.operators.tokens import next_token_pairs, remove_stop_words, tokenize_ngrams
 from corpuslab.plans import corpus
+from corpuslab.session import cut_lineage
 from corpuslab.sources import books, catalog
 from corpuslab.sources.lexicon import extend_stop_lexicon
 from corpuslab.sources.tables import read_table
@@ -275,14 +276,25 @@ def bigram_graph(spark: SparkSession, tables_dir: str, min_n: int = 4) -> DataFr
     return graph.bigram_edges(bigram_counts(spark, tables_dir), min_n)
 
 
+def stored_bigram_graph(spark: SparkSession, tables_dir: str, min_n: int = 4) -> DataFrame:
+    """The bigram edge table materialised to checkpoint storage.
+
+    The graph queries read their edges several times (star edges, the vertex
+    list, edge counts, the main-component join). The edge table holds only
+    the frequent pairs, so it is written once instead of re-tokenising the
+    corpus for every read.
+    """
+    return cut_lineage(bigram_graph(spark, tables_dir, min_n))
+
+
 def connected_components(spark: SparkSession, tables_dir: str, min_n: int = 4) -> DataFrame:
     """``word, component, size``: weak components of the bigram graph."""
-    return graph.components(bigram_graph(spark, tables_dir, min_n))
+    return graph.components(stored_bigram_graph(spark, tables_dir, min_n))
 
 
 def graph_summary(spark: SparkSession, tables_dir: str, min_n: int = 4) -> DataFrame:
     """``vertices, edges, components, largest`` of the bigram graph."""
-    edges = bigram_graph(spark, tables_dir, min_n)
+    edges = stored_bigram_graph(spark, tables_dir, min_n)
     return graph.graph_summary(edges, graph.components(edges))
 
 
@@ -293,7 +305,7 @@ def degree_centrality(spark: SparkSession, tables_dir: str, min_n: int = 4) -> D
 
 def main_component(spark: SparkSession, tables_dir: str, pick: str = "largest", min_n: int = 4) -> DataFrame:
     """``work_id, src, dst, n, component``: edges of the chosen component."""
-    edges = bigram_graph(spark, tables_dir, min_n)
+    edges = stored_bigram_graph(spark, tables_dir, min_n)
     comps = graph.components(edges)
     return graph.main_component(edges, comps, pick).select("work_id", "src", "dst", "n", "component")
 

@@ -94,7 +94,7 @@ def book_bigram_network(
 ) -> DataFrame:
     """Stored main-component edges and vertices: returns ``word, component, degree``."""
     root = _root(spark, out_dir, "book_network")
-    edges = cut_lineage(book_queries.bigram_graph(spark, tables_dir, min_n))
+    edges = book_queries.stored_bigram_graph(spark, tables_dir, min_n)
     comps = graph.components(edges)
     main = graph.main_component(edges, comps, pick).select("work_id", "src", "dst", "n", "component")
     main = _publish(main, root, "edges")

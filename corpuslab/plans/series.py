@@ -13,6 +13,7 @@ from corpuslab.operators import compare, graph, ranking
 from corpuslab.operators.frequency import term_counts, term_frequency, tf_idf
 from corpuslab.operators.tokens import next_token_pairs, remove_stop_words, tokenize_words
 from corpuslab.plans import books, corpus
+from corpuslab.session import cut_lineage
 from corpuslab.sources import subtitles
 from corpuslab.sources.tables import read_table
 
@@ -80,8 +81,10 @@ def series_bigram_network(spark: SparkSession, tables_dir: str, min_n: int = 2)
         toks, by=["series", "season_num"], order=["episode_num", "cue_id", "pos"]
     )
     counts = pairs.groupBy("series", "season_num", "word1", "word2").agg(F.count("*").alias("n"))
-    edges = counts.where(F.col("n") > F.lit(min_n)).select(
-        "series", "season_num", F.col("word1").alias("src"), F.col("word2").alias("dst"), "n"
+    edges = cut_lineage(
+        counts.where(F.col("n") > F.lit(min_n)).select(
+            "series", "season_num", F.col("word1").alias("src"), F.col("word2").alias("dst"), "n"
+        )
     )
     comps = graph.components(edges, part=["series"])
     main = graph.main_component(edges, comps, "largest", part=["series"], group="season_num")

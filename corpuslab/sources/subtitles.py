@@ -57,8 +57,9 @@ def cue_blocks(files: DataFrame) -> DataFrame:
         _decoded(files)
         .where(F.col("_utf8"))
         .select("path", *_path_parts(F.col("path")), F.split(text, r"\n(?:[ \t]*\n)+").alias("_blocks"))
-        .select("*", F.posexplode("_blocks").alias("block_no", "_block"))
+        .select("*", F.posexplode_outer("_blocks").alias("block_no", "_block"))
         .drop("_blocks")
+        # Also drops the null row the outer generator gives a file with no blocks.
         .where(F.trim(F.col("_block")) != "")
     )
     lines = F.split(F.regexp_replace(F.col("_block"), r"^\n+|\n+$", ""), "\n")

@@ -1,10 +1,11 @@
 """Top-k with ties, dense frequency ranks and chart ordering.
 
 Ranks follow SQL ``rank()``: 1 plus the number of rows of the group with a
-strictly greater score. No step here sends a whole group to one task: the
-k-th best score of each group comes from a bounded per-group top-k, rows are
-kept by comparing against it, and ranks are computed over the at most k
-distinct kept scores per group, then joined back.
+strictly greater score. No step here sends a whole group to one task.
+``rank() <= k`` is planned as a window group limit: every map task keeps at
+most its own top ``k`` rows (with ties) per group before the shuffle, so a
+reducer receives a number of rows bounded by the answer's size times the
+number of map tasks, however large the group.
 """
 
 from __future__ import annotations
@@ -31,33 +32,18 @@ def top_with_ties(
     """Rows whose rank by descending ``score`` within ``by`` is at most ``k``.
 
     Every row tied at the k-th score is kept, so a group can return more than
-    ``k`` rows. Adds ``rank_col`` (int).
+    ``k`` rows. Rows with a null score are never ranked. Adds ``rank_col``
+    (int). The map-side limit applies while ``k`` is at most the session's
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default);
+    raise that setting for a larger ``k``.
     """
     keys = _as_list(by)
-    w_top = Window.partitionBy(*keys).orderBy(F.col(score).desc())
-    # Per group, at most k rows reach the window (Spark applies the limit
-    # map-side before the shuffle); their smallest score is the cut.
-    top_k = (
-        df.select(*keys, score)
-        .where(F.col(score).isNotNull())
-        .withColumn("_rn", F.row_number().over(w_top))
-        .where(F.col("_rn") <= k)
+    w = Window.partitionBy(*keys).orderBy(F.col(score).desc())
+    return (
+        df.where(F.col(score).isNotNull())
+        .withColumn(rank_col, F.rank().over(w))
+        .where(F.col(rank_col) <= F.lit(k))
     )
-    if keys:
-        cut = top_k.groupBy(*keys).agg(F.min(score).alias("_cut"))
-        kept = df.join(cut, keys).where(F.col(score) >= F.col("_cut")).drop("_cut")
-    else:
-        cut_value = top_k.select(F.min(score)).scalar()
-        kept = df.where(F.col(score) >= cut_value)
-    # At most k distinct scores per group survive the cut.
-    levels = kept.groupBy(*keys, score).agg(F.count("*").alias("_c"))
-    w_lvl = Window.partitionBy(*keys).orderBy(F.col(score).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    levels = levels.select(
-        *keys, score, (F.coalesce(F.sum("_c").over(w_lvl), F.lit(0)) + 1).cast("int").alias(rank_col)
-    )
-    return kept.join(levels, keys + [score])
 
 
 def dense_rank_by(

@@ -1,14 +1,21 @@
-"""Queries over landed Word documents, and the stacked three-corpus table."""
+"""Queries over landed Word documents, and the stacked three-corpus table.
+
+A Word file is one document (a book). Besides top words and signature
+words, the documents get the same network and similarity analyses as the
+line corpus: a bigram network built from paragraphs, and the number of
+prominent words each document shares with each subtitle series.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslab.operators import ranking
-from corpuslab.operators.frequency import term_counts, tf_idf
-from corpuslab.operators.tokens import remove_stop_words, tokenize_words
+from corpuslab.operators import compare, graph, ranking
+from corpuslab.operators.frequency import term_counts, term_frequency, tf_idf
+from corpuslab.operators.tokens import remove_stop_words, tokenize_ngrams, tokenize_words
 from corpuslab.plans import corpus, series
+from corpuslab.session import cut_lineage
 from corpuslab.sources import docx
 from corpuslab.sources.tables import read_table
 
@@ -49,6 +56,61 @@ def docx_signature_words(spark: SparkSession, tables_dir: str, k: int = 30) -> D
     return ranking.top_with_ties(scored, "tf_idf", k).select("doc", "word", "tf_idf", "rank")
 
 
+def paragraph_network(
+    paragraphs: DataFrame, lexicon: DataFrame, min_n: int = 4, pick: str = "largest"
+) -> DataFrame:
+    """Main component of a paragraph corpus's bigram graph: ``doc, src, dst, n, component``.
+
+    ``paragraphs`` has ``doc, para_no, text``. Words are paired inside each
+    paragraph, pairs holding a stop word are dropped, pairs are counted per
+    document and kept when the count exceeds ``min_n`` (one edge per
+    document and pair). The edge table is materialised once, since the
+    component rounds and the final selection all read it.
+    """
+    pairs = tokenize_ngrams(paragraphs.select("doc", "para_no", "text"), keys=["doc", "para_no"])
+    clean = remove_stop_words(pairs, lexicon, cols=("word1", "word2"))
+    counts = clean.groupBy("doc", "word1", "word2").agg(F.count("*").alias("n"))
+    edges = cut_lineage(graph.bigram_edges(counts, min_n, group="doc"))
+    comps = graph.components(edges)
+    return graph.main_component(edges, comps, pick, group="doc").select("doc", "src", "dst", "n", "component")
+
+
+def docx_bigram_network(spark: SparkSession, tables_dir: str, min_n: int = 4) -> DataFrame:
+    """``word, component, degree``: vertices of the Word documents' main bigram component.
+
+    Degree is in-degree plus out-degree over the main component's edges,
+    counting parallel edges (one per document) and a self-loop twice.
+    """
+    main = paragraph_network(kept_paragraphs(spark, tables_dir), corpus.lexicon(spark, tables_dir), min_n)
+    return graph.degrees(main, part=["component"]).select("word", "component", "degree")
+
+
+def document_series_affinity(
+    doc_counts: DataFrame, series_ranks: DataFrame, min_n: int = 4, cap: int = 1000
+) -> DataFrame:
+    """``series, doc, affinity``: shared prominent words of each (series, document).
+
+    ``doc_counts`` has ``doc, word, n`` (stop words removed); ``series_ranks``
+    has ``series, word, tf, rank``. A document's words with ``n > min_n`` are
+    dense-ranked by count (tf uses the full document total); a shared word
+    scores the product of its two ranks and counts when the score is below
+    ``cap``. Pairs with no such word have no row.
+    """
+    tf = term_frequency(doc_counts, "doc").where(F.col("n") > F.lit(min_n))
+    doc_ranks = ranking.dense_rank_by(tf, "n", "doc")
+    scores = compare.rank_products(doc_ranks, series_ranks, doc="doc", probe="series")
+    return compare.affinity(compare.shared_prominent(scores, cap), keys=("series", "doc")).select(
+        "series", "doc", "affinity"
+    )
+
+
+def docx_series_affinity(spark: SparkSession, tables_dir: str, min_n: int = 4, cap: int = 1000) -> DataFrame:
+    """``series, doc, affinity``: how many prominent words each Word document shares with each series."""
+    return document_series_affinity(
+        docx_counts(spark, tables_dir), series.rank_corpus(spark, tables_dir), min_n, cap
+    )
+
+
 def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``corpus, doc, unit, text``: book lines, Word paragraphs and subtitle cues stacked."""
     book = corpus.body(spark, tables_dir).select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -30,56 +31,65 @@ DOCUMENT_PART = "word/document.xml"
 PARSED_SCHEMA = "path string, para_no long, text string, error string"
 
 
-def _paragraphs(content: bytes) -> tuple[list[str], str | None]:
-    """Kept paragraph texts of one file, or an error reason."""
+# Parsed rows are handed back to Spark in frames of at most this many rows.
+OUTPUT_ROWS_PER_FRAME = 10_000
+
+
+def _paragraphs(content: bytes):
+    """Kept paragraph texts of one file, or an error reason: ``(texts, error)``.
+
+    The document part is parsed as a stream straight from the zip member,
+    and each paragraph element is released once its text is taken, so the
+    memory held is one compressed file plus one paragraph, whatever the
+    unzipped size.
+    """
     if content is None or len(content) == 0:
         return [], "empty file"
+    texts = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
             if DOCUMENT_PART not in package.namelist():
                 return [], "no word/document.xml"
-            xml = package.read(DOCUMENT_PART)
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError) as exc:
+            with package.open(DOCUMENT_PART) as part:
+                for _, element in ElementTree.iterparse(part, events=("end",)):
+                    if element.tag == f"{W_NS}p":
+                        text = "".join(t.text or "" for t in element.iter(f"{W_NS}t")).strip()
+                        if text:
+                            texts.append(text)
+                        element.clear()
+    except (zipfile.BadZipFile, zlib.error, NotImplementedError, EOFError, OSError, ValueError) as exc:
         return [], f"not a readable zip: {type(exc).__name__}"
-    try:
-        root = ElementTree.fromstring(xml)
     except ElementTree.ParseError:
         return [], "malformed word/document.xml"
-    body = root.find(f"{W_NS}body")
-    if body is None:
-        return [], None
-    texts = []
-    for para in body.iter(f"{W_NS}p"):
-        text = "".join(t.text or "" for t in para.iter(f"{W_NS}t")).strip()
-        if text:
-            texts.append(text)
     return texts, None
 
 
+def _frame(rows):
+    path, para_no, text, error = zip(*rows) if rows else ((), (), (), ())
+    return pd.DataFrame(
+        {
+            "path": pd.Series(path, dtype="object"),
+            "para_no": pd.Series(para_no, dtype="Int64"),
+            "text": pd.Series(text, dtype="object"),
+            "error": pd.Series(error, dtype="object"),
+        }
+    )
+
+
 def _parse_batches(batches):
+    rows = []
     for pdf in batches:
-        out_path, out_no, out_text, out_err = [], [], [], []
         for path, content in zip(pdf["path"], pdf["content"]):
             texts, error = _paragraphs(content)
             if error is not None:
-                out_path.append(path)
-                out_no.append(None)
-                out_text.append(None)
-                out_err.append(error)
-                continue
-            for i, text in enumerate(texts):
-                out_path.append(path)
-                out_no.append(i)
-                out_text.append(text)
-                out_err.append(None)
-        yield pd.DataFrame(
-            {
-                "path": pd.Series(out_path, dtype="object"),
-                "para_no": pd.Series(out_no, dtype="Int64"),
-                "text": pd.Series(out_text, dtype="object"),
-                "error": pd.Series(out_err, dtype="object"),
-            }
-        )
+                rows.append((path, None, None, error))
+            else:
+                rows.extend((path, i, text, None) for i, text in enumerate(texts))
+            if len(rows) >= OUTPUT_ROWS_PER_FRAME:
+                yield _frame(rows)
+                rows = []
+    if rows:
+        yield _frame(rows)
 
 
 def docx_files(files: DataFrame) -> DataFrame:

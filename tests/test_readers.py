@@ -146,3 +146,33 @@ def test_docx_paragraphs_copies_and_bad_files(spark):
     skipped = [(r["path"], r["kept_path"]) for r in docx.skipped_copies(files).collect()]
     assert skipped == [("/landing/docx/b/Book One (copy).docx", "/landing/docx/a/Book One.docx")]
     assert files.where(F.col("path").endswith(".txt")).count() == 1
+
+
+def test_docx_damaged_packages_are_reported_not_raised():
+    # Made-up damaged files: a deflate stream with flipped bytes, and broken XML.
+    body = "<w:p><w:r><w:t>" + "word " * 2000 + "</w:t></w:r></w:p>"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_DEFLATED) as z:
+        z.writestr(
+            "word/document.xml",
+            '<w:document xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"><w:body>'
+            + body
+            + "</w:body></w:document>",
+        )
+    raw = bytearray(buf.getvalue())
+    start = raw.index(b"word/document.xml") + len("word/document.xml") + 10
+    for i in range(start, start + 40):
+        raw[i] ^= 0xFF
+    texts, error = docx._paragraphs(bytes(raw))
+    assert texts == [] and error is not None
+    bad_xml = make_docx("<w:p><w:r><w:t>unclosed</w:r></w:p>")
+    assert docx._paragraphs(bad_xml) == ([], "malformed word/document.xml")
+
+
+def test_docx_long_document_keeps_every_paragraph_in_order(spark):
+    n = docx.OUTPUT_ROWS_PER_FRAME * 2 + 7
+    long_doc = make_docx("".join(f"<w:p><w:r><w:t>p{i}</w:t></w:r></w:p>" for i in range(n)))
+    files = landed(spark, [("/landing/docx/long.docx", long_doc), ("/landing/docx/short.docx", make_docx(
+        "<w:p><w:r><w:t>only</w:t></w:r></w:p>"))])
+    rows = docx.read_docx_paragraphs(files).where(F.col("doc") == "long").select("para_no", "text").collect()
+    assert sorted((r["para_no"], r["text"]) for r in rows) == [(i, f"p{i}") for i in range(n)]

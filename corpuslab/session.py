@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "corpuslab.output.dir"
 
@@ -61,6 +62,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` materialised once, with a broadcast hint when it has at most ``max_rows`` rows.
+
+    For small key or per-group tables joined to large ones, where the
+    optimizer's estimate (a filtered scan of a large table) would otherwise
+    plan a shuffle of the large side. Above the bound the join stays a
+    shuffle join.
+    """
+    stored = cut_lineage(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
 

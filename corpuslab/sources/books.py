@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.session import cut_lineage
+from corpuslab.session import broadcast_if_small, cut_lineage
 
 START_MARKER = "*** START OF"
 END_MARKER = "*** END OF"
@@ -117,7 +117,11 @@ def marker_bounds(
     """
     text = strip_carriage_return(F.col("text"))
     candidate = _starts_with_marker(text, start) | _starts_with_marker(text, end)
-    keys = lines.where(candidate).select("work_id", "line_no").distinct()
+    # A few marker lines per work: shipped to every task so the line table
+    # is filtered where it lies instead of being shuffled to find them.
+    keys = broadcast_if_small(
+        lines.where(candidate).select("work_id", "line_no").distinct(), BROADCAST_BOUNDS_LIMIT
+    )
     versions = lines.join(keys, ["work_id", "line_no"], "left_semi")
     current = latest_lines(versions).select("work_id", "line_no", strip_carriage_return(F.col("text")).alias("text"))
     return cut_lineage(boilerplate_bounds(current, start, end))

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corpuslab.operators import ranking
 from corpuslab.operators.frequency import term_counts, tf_idf
 from corpuslab.operators.tokens import remove_stop_words, tokenize_words
-from corpuslab.session import output_path
+from corpuslab.session import cut_lineage, output_path
 from corpuslab.sources import books, store
 from corpuslab.sources.lexicon import stop_lexicon
 from corpuslab.sources.tables import BOOK_LINES, exact_glob, read_table, table_path
@@ -62,6 +62,29 @@ def signature_table(counts: DataFrame, works: DataFrame | None, k: int = 15) ->
     return top.join(titles, "work_id", "left").select("work_id", "title", "word", "n", "tf_idf", "rank")
 
 
+# Batches touching at most this many (work_id, line_no) keys merge only those keys.
+BROADCAST_KEYS_LIMIT = 5_000_000
+
+
+def merge_lines(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The current-line table after applying ``rows`` (one row per work line).
+
+    Only keys present in the batch can change. When the batch's keys are few
+    enough to ship to every task, stored rows with other keys pass through
+    untouched (no shuffle of the stored table) and only the touched keys are
+    re-merged; otherwise the whole table is merged in one aggregation.
+    """
+    fields = BOOK_LINES.fieldNames()
+    keys = ["work_id", "line_no"]
+    stored_keys = cut_lineage(rows.select(*keys).distinct())
+    if stored_keys.count() > BROADCAST_KEYS_LIMIT:
+        return books.latest_lines(current.unionByName(rows)).select(*fields)
+    touched = F.broadcast(stored_keys)
+    untouched = current.join(touched, keys, "left_anti").select(*fields)
+    changed = books.latest_lines(current.join(touched, keys, "left_semi").unionByName(rows)).select(*fields)
+    return untouched.unionByName(changed)
+
+
 def apply_line_batch(
     batch: DataFrame,
     batch_id: int,
@@ -78,8 +101,7 @@ def apply_line_batch(
 
     if store.current_version(spark, lines_dir) != version:
         previous = _current_or_empty(spark, lines_dir, BOOK_LINES)
-        merged = books.latest_lines(previous.unionByName(rows)).select(*BOOK_LINES.fieldNames())
-        store.write_version(merged, lines_dir, version=version)
+        store.write_version(merge_lines(previous, rows), lines_dir, version=version)
     lines = store.read_current(spark, lines_dir, BOOK_LINES)
 
     if store.current_version(spark, counts_dir) != version:

@@ -137,3 +137,29 @@ def test_subtitle_stream_restart(spark, out_dir):
     got = sorted(tuple(r) for r in S.read_appended(spark, out_dir + "/cues/cues", S.CUE_SCHEMA).select(*subtitles.CUE_COLUMNS).collect())
     want = sorted(tuple(r) for r in subtitles.read_subtitle_cues(spark.createDataFrame(listing, LANDED_FILES)).collect())
     assert got == want and len(got) == 6
+
+
+@pytest.mark.parametrize("keys_limit", [5_000_000, 0])
+def test_merge_lines_in_batches_equals_one_merge(spark, monkeypatch, keys_limit):
+    from corpuslab.sources.books import latest_lines
+    from corpuslab.streaming import lines as L
+
+    # keys_limit 0 forces the whole-table merge; the default merges touched keys only.
+    monkeypatch.setattr(L, "BROADCAST_KEYS_LIMIT", keys_limit)
+    rnd = random.Random(21)
+    rows = []
+    for _ in range(300):
+        key = (rnd.randint(1, 4), rnd.randint(0, 30))
+        when = T0 + dt.timedelta(hours=rnd.randint(0, 5))
+        text = rnd.choice([None, "", "a", "b", "b\r", "c c"])
+        rows.append((*key, text, when))
+    rows += rows[:20]  # exact repeats
+    rnd.shuffle(rows)
+    current = spark.createDataFrame([], BOOK_LINES)
+    for i in range(0, len(rows), 60):
+        batch = spark.createDataFrame(rows[i : i + 60], BOOK_LINES)
+        current = L.merge_lines(current, batch)
+    got = sorted(tuple(r) for r in current.collect())
+    want_df = latest_lines(spark.createDataFrame(rows, BOOK_LINES)).select(*BOOK_LINES.fieldNames())
+    want = sorted(tuple(r) for r in want_df.collect())
+    assert got == want

@@ -27,7 +27,8 @@ def _root(spark: SparkSession, out_dir: str | None, job: str) -> str:
 def _publish(df: DataFrame, root: str, name: str, partition_by=None, version=None) -> DataFrame:
     table = f"{root}/{name}"
     store.write_version(df, table, version=version, partition_by=partition_by)
-    return store.read_current(df.sparkSession, table)
+    # Read back with the written schema, so partition columns keep their types.
+    return store.read_current(df.sparkSession, table, df.schema)
 
 
 # ---------------------------------------------------------------- book lines

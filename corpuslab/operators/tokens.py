@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions.text import word_tokens
 from corpuslab.operators.ordering import sequence_number
+from corpuslab.session import cut_lineage
 
 # A lexicon at most this many words is shipped to every task.
 BROADCAST_LEXICON_LIMIT = 1_000_000
@@ -86,30 +87,46 @@ def next_token_pairs(
 ) -> DataFrame:
     """Pair each token with the next token of its group in ``order``.
 
-    Pairs cross rows within a group but never groups. To keep a large group
-    (one long book) from landing in one task, pairs inside a row are formed
-    from the row's own tokens, and only the last token of each row is joined
-    to the first token of the next non-empty row. The window that finds the
-    next row runs over one row per line, not one row per token.
+    Pairs cross rows within a group but never groups. ``order`` is the row
+    order followed by the token position column, e.g. ``["line_no", "pos"]``.
+    Output: ``by``, the order columns of ``word1``, ``word1`` and ``word2``.
 
-    ``order`` is the row order followed by the token position column, e.g.
-    ``["line_no", "pos"]``. Output: ``by``, the order columns of ``word1``,
-    ``word1`` and ``word2``.
+    The tokens are read once: each text row's tokens are gathered into one
+    ordered array (a row's tokens share its partition, so this needs no
+    shuffle when the input is partitioned by row) and stored. Pairs inside a
+    row come from that array. Only the last token of each row is joined to
+    the first token of the next non-empty row, through a global numbering of
+    rows, so a long group (one very large book) never lands in one task.
     """
     by = list(by)
     *row_order, pos = list(order)
     row_keys = by + row_order
-    ranked = tokens.select(*row_keys, pos, word)
-    w_row = Window.partitionBy(*row_keys).orderBy(pos)
+    entry = F.struct(F.col(pos).alias("p"), F.col(word).alias("w"))
+    rows = cut_lineage(
+        tokens.groupBy(*row_keys).agg(F.sort_array(F.collect_list(entry)).alias("_toks"))
+    )
+    toks = F.col("_toks")
+    shifted = F.greatest(F.size(toks) - 1, F.lit(0))
+    pairs = F.zip_with(
+        F.slice(toks, 1, shifted),
+        F.slice(toks, 2, shifted),
+        lambda a, b: F.struct(a["p"].alias("p"), a["w"].alias("w1"), b["w"].alias("w2")),
+    )
     inner = (
-        ranked.withColumn("word2", F.lead(word).over(w_row))
-        .where(F.col("word2").isNotNull())
-        .select(*row_keys, pos, F.col(word).alias("word1"), "word2")
+        rows.select(*row_keys, F.explode_outer(pairs).alias("_pair"))
+        .where(F.col("_pair").isNotNull())
+        .select(
+            *row_keys,
+            F.col("_pair.p").alias(pos),
+            F.col("_pair.w1").alias("word1"),
+            F.col("_pair.w2").alias("word2"),
+        )
     )
     # One row per non-empty row of text: its first and last token.
-    ends = ranked.groupBy(*row_keys).agg(
-        F.min_by(word, pos).alias("_first"),
-        F.max_by(F.struct(F.col(pos), F.col(word)), pos).alias("_last"),
+    ends = rows.select(
+        *row_keys,
+        F.element_at(toks, 1)["w"].alias("_first"),
+        F.element_at(toks, -1).alias("_last"),
     )
     # The next non-empty row is found by numbering rows globally and joining
     # number n to number n + 1, which stays distributed however long a group is.
@@ -125,8 +142,8 @@ def next_token_pairs(
         .where(F.lit(True) if not same_group else _all(same_group))
         .select(
             *row_keys,
-            F.col("_last").getField(pos).alias(pos),
-            F.col("_last").getField(word).alias("word1"),
+            F.col("_last")["p"].alias(pos),
+            F.col("_last")["w"].alias("word1"),
             "word2",
         )
     )

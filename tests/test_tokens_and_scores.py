@@ -179,3 +179,25 @@ def test_rank_products_and_affinity(golden, spark):
     grid = compare.align_scores(scores.where(F.col("series") == "c"), doc="doc")
     assert grid.count() == 3 * 2  # words {red, owl, blue} x docs {a, b}
     assert grid.where(F.col("score").isNull()).count() == 2
+
+
+def test_next_token_pairs_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(17)
+    rows = []
+    for doc in ["a", "b", None]:
+        for line_no in rnd.sample(range(200), 60):
+            # Some rows keep no tokens at all (as after stop-word removal).
+            for pos in sorted(rnd.sample(range(12), rnd.randint(0, 4))):
+                rows.append((doc, line_no, pos, f"w{rnd.randint(0, 9)}"))
+    tokens = spark.createDataFrame(rows, "doc string, line_no long, pos int, word string").repartition(5)
+    got = sorted(
+        (r["doc"] or "", r["line_no"], r["pos"], r["word1"], r["word2"])
+        for r in next_token_pairs(tokens, by=["doc"], order=["line_no", "pos"]).collect()
+    )
+    want = []
+    for doc in ["a", "b", None]:
+        seq = sorted((ln, p, w) for d, ln, p, w in rows if d == doc)
+        want += [(doc or "", ln, p, w, seq[i + 1][2]) for i, (ln, p, w) in enumerate(seq[:-1])]
+    assert got == sorted(want)

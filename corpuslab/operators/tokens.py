@@ -66,7 +66,7 @@ def tokenize_ngrams(lines: DataFrame, text: str = "text", keys: Sequence[str] |
     if keys is None:
         keys = [c for c in lines.columns if c != text]
     # The token array is its own column, so the pairing below reads it
-    # instead of re-running the regex for each reference.
+    # instead of re-running the regex for each use.
     toks = F.col("_toks")
     pairs = F.zip_with(
         F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))),

@@ -205,10 +205,10 @@ def added_terms(rows: DataFrame) -> tuple[str, ...]:
 
 
 class Logistic:
-    """Logistic regression fitted by Newton steps; without both labels it gives the share of label 1 seen."""
+    """Logistic regression fitted by Newton steps; without both labels it gives about the share of label 1, and a tenth without any."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30):
-        self.weights, self.bias = None, float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
+        self.weights, self.bias = None, float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 4.5)))
         if len(set(y.tolist())) < 2:
             return
         z = np.column_stack([x, np.ones(len(x))])

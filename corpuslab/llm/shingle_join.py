@@ -14,7 +14,7 @@ size at which all sets together cost least.
 What is asked for is which documents hang together, so a list never gives all
 its pairs. Each list's member with the fewest shingles of its own is compared
 with the others; what it doesn't connect is compared pair by pair, as far as
-the numbers of shared shingles allow a link at all.
+the numbers of shingles shared with that member and with others allow a link.
 """
 
 from __future__ import annotations
@@ -171,20 +171,21 @@ def _small_links(sets: DataFrame, largest: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` that link."""
+    """How many shingles the sets of each pair ``a, b`` have in common, and whether they link."""
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            common, links = [], []
             for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in range(2, 6))):
                 both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
                 both.sort()
-                keep.append(int(np.count_nonzero(both[1:] == both[:-1])) >= needed(n, m))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                common.append(int(np.count_nonzero(both[1:] == both[:-1])))
+                links.append(common[-1] >= needed(n, m))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(links, pa.bool_())], ["a", "b", "common", "links"])
 
     own = lambda c, n, s: sets.select(F.col("name").alias(c), F.col("n").alias(n), F.col("shared").alias(s))
     both = pairs.join(own("b", "m", "y"), "b").join(own("a", "n", "x"), "a")
-    return both.select("a", "b", "n", "m", "x", "y").mapInArrow(linked, "a long, b long")
+    return both.select("a", "b", "n", "m", "x", "y").mapInArrow(linked, "a long, b long, common long, links boolean")
 
 
 def _list_links(sets: DataFrame, smallest: int) -> DataFrame:
@@ -209,14 +210,27 @@ def _list_links(sets: DataFrame, smallest: int) -> DataFrame:
     # Of several leads the one met in most lists is compared.
     often = first.groupBy(F.col("x.name").alias("a"), F.col("y.name").alias("b")).count()
     tried = often.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = cut_lineage(_compared(tried, large))
+    compared = cut_lineage(_compared(tried, large))
+    links = compared.filter("links").select("a", "b")
     groups = components(links)
-    placed = cut_lineage(lists.join(groups, F.col("name") == F.col("id"), "left").select("shingle", "name", "n", "m", F.coalesce("component", "name").alias("group")))
+    with_lead = lists.join(compared.select(F.col("a").alias("name"), F.col("b").alias("lead"), "common"), "name", "left")
+    placed = cut_lineage(
+        with_lead.join(groups, F.col("name") == F.col("id"), "left").select(
+            "shingle", "name", "n", "m", F.coalesce("component", "name").alias("group"), F.coalesce("lead", "name").alias("lead"), F.coalesce("common", "m").alias("common")
+        )
+    )
+    # Two sets share at most what both have of one lead, and of the rest what the lesser has.
+    most = F.least("x.common", "y.common") + F.least(F.col("x.m") - F.col("x.common"), F.col("y.m") - F.col("y.common"))
+    can = (100 + SIMILAR) * most >= SIMILAR * (F.col("x.n") + F.col("y.n"))
     open_lists = placed.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h").select("shingle")
     left = cut_lineage(placed.join(open_lists, "shingle"))
-    pairs = left.alias("x").join(left.alias("y"), "shingle").filter((F.col("x.name") < F.col("y.name")) & (F.col("x.group") != F.col("y.group")) & may("x", "y"))
-    rest = pairs.select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct()
-    return links.unionByName(_compared(rest, large))
+    # Sets with one lead meet once through it; others meet in their lists.
+    apart = (F.col("x.name") < F.col("y.name")) & (F.col("x.group") != F.col("y.group")) & may("x", "y")
+    led = left.drop("shingle").distinct()
+    by_lead = led.alias("x").join(led.alias("y"), "lead").filter(apart & can)
+    by_list = left.alias("x").join(left.alias("y"), "shingle").filter(apart & (F.col("x.lead") != F.col("y.lead")))
+    rest = by_lead.select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).unionByName(by_list.select(F.col("x.name").alias("a"), F.col("y.name").alias("b"))).distinct()
+    return links.unionByName(_compared(rest, large).filter("links").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:

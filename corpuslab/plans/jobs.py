@@ -53,9 +53,12 @@ def upsert_book_lines(spark: SparkSession, incoming: DataFrame, root: str) -> Da
 
 
 def book_lines_latest_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``work_id, line_no, text, fetched_at, versions``: the stored current-line table."""
-    lines = read_table(spark, tables_dir, "book_lines")
-    return upsert_book_lines(spark, lines, _root(spark, out_dir, "book_lines"))
+    """``work_id, line_no, text, fetched_at, versions``: the current lines of the given table, stored.
+
+    ``upsert_book_lines`` merges downloads into lines that are stored already.
+    """
+    current = books.latest_lines(read_table(spark, tables_dir, "book_lines"))
+    return _publish(current.repartitionByRange("work_id", "line_no"), _root(spark, out_dir, "book_lines"), "current")
 
 
 def ingest_book_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

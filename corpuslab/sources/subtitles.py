@@ -41,8 +41,8 @@ def _path_parts(path):
     name = percent_decode(path_segment(path, 1))
     return [
         series.alias("series"),
-        F.regexp_extract(season, r"(\d+)\s*$", 1).cast("int").alias("season_num"),
-        F.regexp_extract(name, r"(?i)S\d+E(\d+)", 1).cast("int").alias("episode_num"),
+        F.regexp_extract(season, r"(\d+)\s*$", 1).try_cast("int").alias("season_num"),
+        F.regexp_extract(name, r"(?i)S\d+E(\d+)", 1).try_cast("int").alias("episode_num"),
     ]
 
 
@@ -77,7 +77,7 @@ def cue_blocks(files: DataFrame) -> DataFrame:
         id_line.alias("id_line"),
         time_line.alias("time_line"),
         cue_text.alias("text"),
-        id_line.rlike(CUE_ID_LINE).alias("valid_id"),
+        (id_line.rlike(CUE_ID_LINE) & id_line.try_cast("long").isNotNull()).alias("valid_id"),
         F.coalesce(time_line.rlike(TIME_LINE), F.lit(False)).alias("valid_time"),
     )
 
@@ -90,7 +90,7 @@ def read_subtitle_cues(files: DataFrame) -> DataFrame:
         "series",
         "season_num",
         "episode_num",
-        F.col("id_line").cast("long").alias("cue_id"),
+        F.col("id_line").try_cast("long").alias("cue_id"),
         F.regexp_extract("time_line", TIME_LINE, 1).alias("time_in"),
         F.regexp_extract("time_line", TIME_LINE, 2).alias("time_out"),
         "text",
@@ -112,6 +112,6 @@ def bad_cues(files: DataFrame) -> DataFrame:
     return blocks.select(
         "path",
         "block_no",
-        F.when(F.col("valid_id"), F.col("id_line").cast("long")).alias("cue_id"),
+        F.when(F.col("valid_id"), F.col("id_line").try_cast("long")).alias("cue_id"),
         F.when(~F.col("valid_time"), F.lit("no time line")).otherwise(F.lit("no cue id")).alias("reason"),
     )

@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from conftest import rows
+from collected import rows
 from pyspark.sql import functions as F
 
 from corpuslab.functions.text import normalize_word

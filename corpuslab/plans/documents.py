@@ -27,12 +27,9 @@ def read_docx_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kept_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, doc, para_no, text, modified_at`` of files that are not later copies."""
-    files = read_table(spark, tables_dir, "word_files")
-    kept_files = files.join(docx.first_copies(files), "path", "left_semi")
-    paras = docx.read_docx_paragraphs(kept_files)
-    return paras.join(files.select("path", "modified_at"), "path").select(
-        "path", "doc", "para_no", "text", "modified_at"
-    )
+    parsed = cut_lineage(docx.parse_docx(read_table(spark, tables_dir, "word_files")))
+    kept = docx.first_copies(docx.parsed_files(parsed))
+    return docx.parsed_paragraphs(parsed).join(kept, "path", "left_semi")
 
 
 def docx_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,23 +82,38 @@ def docx_bigram_network(spark: SparkSession, tables_dir: str, min_n: int = 4) ->
     return graph.degrees(main, part=["component"]).select("word", "component", "degree")
 
 
-def document_series_affinity(
+def document_series_words(
     doc_counts: DataFrame, series_ranks: DataFrame, min_n: int = 4, cap: int = 1000
 ) -> DataFrame:
-    """``series, doc, affinity``: shared prominent words of each (series, document).
+    """``series, doc, word, score``: the prominent words that each series and document share.
 
     ``doc_counts`` has ``doc, word, n`` (stop words removed); ``series_ranks``
     has ``series, word, tf, rank``. A document's words with ``n > min_n`` are
     dense-ranked by count (tf uses the full document total); a shared word
-    scores the product of its two ranks and counts when the score is below
-    ``cap``. Pairs with no such word have no row.
+    scores the product of its two ranks and is kept when the score is below
+    ``cap``. Both ranks are 1 or more, so a word ranked at ``cap`` or beyond
+    on either side is left out before the join.
     """
     tf = term_frequency(doc_counts, "doc").where(F.col("n") > F.lit(min_n))
     doc_ranks = ranking.dense_rank_by(tf, "n", "doc")
-    scores = compare.rank_products(doc_ranks, series_ranks, doc="doc", probe="series")
-    return compare.affinity(compare.shared_prominent(scores, cap), keys=("series", "doc")).select(
-        "series", "doc", "affinity"
+    near = F.col("rank") < F.lit(cap)
+    scores = compare.rank_products(doc_ranks.where(near), series_ranks.where(near), doc="doc", probe="series")
+    return compare.shared_prominent(scores, cap).select("series", "doc", "word", "score")
+
+
+def document_series_affinity(
+    doc_counts: DataFrame, series_ranks: DataFrame, min_n: int = 4, cap: int = 1000
+) -> DataFrame:
+    """``series, doc, affinity``: number of prominent words shared; pairs without one have no row."""
+    return compare.affinity(document_series_words(doc_counts, series_ranks, min_n, cap), keys=("series", "doc"))
+
+
+def docx_shared_prominent_words(spark: SparkSession, tables_dir: str, min_n: int = 4, cap: int = 1000) -> DataFrame:
+    """``series, doc, word, score, position``: shared prominent words in the similarity chart's order."""
+    words = document_series_words(
+        docx_counts(spark, tables_dir), series.rank_corpus(spark, tables_dir), min_n, cap
     )
+    return ranking.order_positions(words, [F.col("score").asc(), F.col("word").asc()], ["series", "doc"])
 
 
 def docx_series_affinity(spark: SparkSession, tables_dir: str, min_n: int = 4, cap: int = 1000) -> DataFrame:
@@ -112,7 +124,10 @@ def docx_series_affinity(spark: SparkSession, tables_dir: str, min_n: int = 4, c
 
 
 def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``corpus, doc, unit, text``: book lines, Word paragraphs and subtitle cues stacked."""
+    """``corpus, doc, unit, text``: book lines, Word paragraphs and subtitle cues stacked.
+
+    A cue's ``doc`` is its series and season, or the series alone without a season number.
+    """
     book = corpus.body(spark, tables_dir).select(
         F.lit("book").alias("corpus"),
         F.col("work_id").cast("string").alias("doc"),
@@ -124,7 +139,7 @@ def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cues = series.read_subtitle_cues(spark, tables_dir).select(
         F.lit("series").alias("corpus"),
-        F.concat(F.col("series"), F.lit(" S"), F.col("season_num").cast("string")).alias("doc"),
+        F.concat("series", F.coalesce(F.concat(F.lit(" S"), F.col("season_num").cast("string")), F.lit(""))).alias("doc"),
         F.col("cue_id").alias("unit"),
         "text",
     )

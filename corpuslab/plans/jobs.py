@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.operators import graph
 from corpuslab.plans import books as book_queries
-from corpuslab.plans import corpus, series
-from corpuslab.plans.topics import TopicRun
+from corpuslab.plans import corpus, documents, topics
 from corpuslab.session import cut_lineage, output_path
 from corpuslab.sources import books, docx, store, subtitles
 from corpuslab.sources.tables import BOOK_LINES, read_table
@@ -26,9 +25,9 @@ def _root(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 def _publish(df: DataFrame, root: str, name: str, partition_by=None, version=None) -> DataFrame:
     table = f"{root}/{name}"
-    store.write_version(df, table, version=version, partition_by=partition_by)
-    # Read back with the written schema, so partition columns keep their types.
-    return store.read_current(df.sparkSession, table, df.schema)
+    written = store.write_version(df, table, version=version, partition_by=partition_by)
+    # The version of this run, with the written schema, so partition columns keep their types.
+    return df.sparkSession.read.schema(df.schema).parquet(store.version_path(table, written))
 
 
 # ---------------------------------------------------------------- book lines
@@ -117,15 +116,22 @@ def book_topic_model(
     Returns ``work_id, title, topic, gamma, dominant`` for catalogued works.
     """
     root = _root(spark, out_dir, "book_topics")
-    run = TopicRun(spark, tables_dir, k=k, seed=seed)
-    version = store.new_version_id()
-    run.model.write().overwrite().save(f"{root}/model/v-{version}")
-    _publish(run.topic_terms(), root, "topic_terms", version=version)
-    _publish(run.top_topic_terms(), root, "top_topic_terms", version=version)
+    run = topics.book_topics(spark, tables_dir, k=k, seed=seed)
+    version = run.store(root)
     _publish(run.document_topics(), root, "document_topics", version=version)
-    return _publish(run.dominant_topic_by_title(), root, "dominant_topics", version=version).select(
-        "work_id", "title", "topic", "gamma", "dominant"
-    )
+    return _publish(topics.titled(spark, tables_dir, run), root, "dominant_topics", version=version)
+
+
+def docx_topic_model(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 3, seed: int = 1234
+) -> DataFrame:
+    """Fit topics over the Word documents and store the model, beta, top terms and gamma tables.
+
+    Returns ``doc, topic, gamma, dominant``; files with one name are one document.
+    """
+    root = _root(spark, out_dir, "docx_topics")
+    run = topics.TopicRun(cut_lineage(documents.docx_counts(spark, tables_dir)), "doc", k=k, seed=seed)
+    return _publish(run.dominant_topics(), root, "document_topics", version=run.store(root))
 
 
 # ---------------------------------------------------------------- subtitles and Word files
@@ -152,20 +158,11 @@ def ingest_word_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     root = _root(spark, out_dir, "word_files")
     files = read_table(spark, tables_dir, "word_files")
     parsed = cut_lineage(docx.parse_docx(files))
-    _publish(
-        parsed.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason")),
-        root,
-        "quarantine",
-    )
-    _publish(docx.skipped_copies(files), root, "skipped_copies")
-    kept = docx.first_copies(files)
-    paras = (
-        parsed.where(F.col("error").isNull())
-        .join(kept, "path", "left_semi")
-        .join(files.select("path", "modified_at"), "path")
-        .select("path", docx.doc_name(F.col("path")).alias("doc"), "para_no", "text", "modified_at")
-    )
-    return _publish(paras, root, "paragraphs").select("path", "doc", "para_no", "text", "modified_at")
+    landed = docx.parsed_files(parsed)
+    _publish(docx.unreadable(landed), root, "quarantine")
+    _publish(docx.skipped_copies(landed), root, "skipped_copies")
+    paras = docx.parsed_paragraphs(parsed).join(docx.first_copies(landed), "path", "left_semi")
+    return _publish(paras, root, "paragraphs")
 
 
 # ---------------------------------------------------------------- similarity
@@ -196,17 +193,3 @@ def book_series_similarity(
     scores = _publish(scores, root, "rank_products")
     aff = _publish(compare.affinity(compare.shared_prominent(scores, cap)), root, "corpus_affinity")
     return ranking.top_with_ties(aff, "affinity", 1, "work_id").select("work_id", "series", "affinity")
-
-
-__all__ = [
-    "book_lines_latest_job",
-    "ingest_book_corpus",
-    "book_signature_report",
-    "book_bigram_network",
-    "book_topic_model",
-    "ingest_subtitle_series",
-    "ingest_word_files",
-    "book_series_similarity",
-    "upsert_book_lines",
-    "series",
-]

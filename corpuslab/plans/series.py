@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslab.functions.text import normalize_word
 from corpuslab.operators import compare, graph, ranking
-from corpuslab.operators.frequency import term_counts, term_frequency, tf_idf
+from corpuslab.operators.frequency import term_counts, term_frequency, tf_idf, word_shares
 from corpuslab.operators.tokens import next_token_pairs, remove_stop_words, tokenize_words
 from corpuslab.plans import books, corpus
 from corpuslab.session import cut_lineage
@@ -60,11 +61,27 @@ def order_by_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def season_signature_words(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
     """``series, season_num, word, tf_idf, rank``: top ``k`` (season, word) pairs per series.
 
-    Seasons are the documents and idf is computed within each series.
+    Seasons are the documents and idf is computed within each series. Cues
+    without a season number count as one more season, -1 while joining.
     """
-    scored = tf_idf(season_counts(spark, tables_dir), "season_num", scope="series")
+    counts = season_counts(spark, tables_dir).fillna(-1, ["season_num"])
+    scored = tf_idf(counts, "season_num", scope="series")
     return ranking.top_with_ties(scored, "tf_idf", k, "series").select(
-        "series", "season_num", "word", "tf_idf", "rank"
+        "series", F.nullif("season_num", F.lit(-1)).alias("season_num"), "word", "tf_idf", "rank"
+    )
+
+
+def season_word_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``series, season_num, word, n, share``: each normalised word's share of its season's kept tokens.
+
+    For comparing the vocabularies of a series' seasons. Words without an
+    ASCII letter share the null word; cues without a season number are a
+    season of their own.
+    """
+    words = season_counts(spark, tables_dir).fillna(-1, ["season_num"]).withColumn("word", normalize_word(F.col("word")))
+    counts = words.groupBy("series", "season_num", "word").agg(F.sum("n").alias("n"))
+    return word_shares(counts, ["series", "season_num"]).select(
+        "series", F.nullif("season_num", F.lit(-1)).alias("season_num"), "word", "n", "share"
     )
 
 

@@ -39,14 +39,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, setting one only when none is configured.
 
-    The cluster's ``spark.checkpoint.dir`` always wins. Only when the session
-    has none (as in local tests) a folder under the warehouse is used.
+    The cluster's ``spark.checkpoint.dir`` always wins. Only a local session
+    that has none (as in tests) uses a folder under the warehouse; elsewhere
+    that could be a folder on one machine's own disk, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     target = configured or _join(warehouse_dir(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
@@ -89,6 +92,7 @@ def local_session(app: str = "corpuslab", cores: str = "*", shuffle_partitions:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()

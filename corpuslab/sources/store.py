@@ -7,6 +7,10 @@ logged version. A crash before the log row leaves the previous version in
 force, so replacing a table is atomic for readers, and a job re-run with the
 same version id (such as a stream's batch id) simply rewrites that version.
 Old versions are kept; pruning them is left to the table's owner.
+
+A table that changes in few places can be kept in buckets of a key. A version
+then holds only the buckets that it replaces, the log names them, and readers
+take each bucket from the newest version that has it.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 LOG = "_log"
 
@@ -41,12 +46,16 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(table_dir, version))
-    spark = df.sparkSession
+    commit(df.sparkSession, table_dir, version, note)
+    return version
+
+
+def commit(spark: SparkSession, table_dir: str, version: str, note: str = "") -> None:
+    """Name a completely written version in the table's log."""
     entry = spark.createDataFrame(
         [(version, note)], "version string, note string"
     ).withColumn("committed_at", F.current_timestamp())
     entry.coalesce(1).write.mode("append").parquet(f"{table_dir.rstrip('/')}/{LOG}")
-    return version
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -75,3 +84,41 @@ def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(version_path(table_dir, version))
+
+
+#: Buckets of a bucketed table; part of its stored form.
+BUCKETS = 32
+
+
+def bucket_of(key: str) -> Column:
+    """The bucket, 0 to ``BUCKETS`` - 1, that a row belongs to."""
+    return F.pmod(F.hash(key), F.lit(BUCKETS))
+
+
+def write_buckets(df: DataFrame, table_dir: str, key: str, buckets: list[int], version: str) -> None:
+    """Replace the given ``buckets`` of the table by the rows of ``df``, which has rows of no others.
+
+    Rows are gathered by bucket for writing; adaptive execution splits a
+    bucket that is much larger than the rest over several tasks.
+    """
+    gathered = df.withColumn("bucket", bucket_of(key)).hint("rebalance", F.col("bucket"))
+    gathered.write.mode("overwrite").partitionBy("bucket").parquet(version_path(table_dir, version))
+    commit(df.sparkSession, table_dir, version, ",".join(map(str, sorted(buckets))))
+
+
+def read_buckets(spark: SparkSession, table_dir: str, schema: StructType, only: list[int] | None = None) -> DataFrame:
+    """The newest rows of the table's buckets, or of ``only`` some; empty when nothing was committed yet."""
+    rows = spark.createDataFrame([], schema)
+    log = committed_versions(spark, table_dir)
+    if log is None:
+        return rows
+    newest = log.select("version", F.explode(F.split("note", ",")).alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version"))
+    held: dict[str, list[int]] = {}
+    for entry in newest.collect():
+        if only is None or int(entry["bucket"]) in only:
+            held.setdefault(entry["version"], []).append(int(entry["bucket"]))
+    stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
+    for version, buckets in sorted(held.items()):
+        part = spark.read.schema(stored).parquet(version_path(table_dir, version))
+        rows = rows.unionByName(part.where(F.col("bucket").isin(buckets)).drop("bucket"))
+    return rows

@@ -11,15 +11,14 @@ file is applied exactly once and a stop at any point loses nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corpuslab.session import cut_lineage, output_path
+from corpuslab.session import cut_lineage
 from corpuslab.sources import docx, subtitles
 from corpuslab.sources.tables import LANDED_FILES, exact_glob, table_path
+from corpuslab.streaming.state import default_root, state_folder
 
 
 def landed_files(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,13 +88,9 @@ def start_word_file_ingest(files: DataFrame, out_root: str, checkpoint: str) ->
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = cut_lineage(batch.withColumn("digest", F.sha2("content", 256)))
-        parsed = cut_lineage(docx.parse_docx(landed))
-        _append(
-            parsed.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason")),
-            f"{out_root}/quarantine",
-            batch_id,
-        )
+        parsed = cut_lineage(docx.parse_docx(batch))
+        landed = docx.parsed_files(parsed)
+        _append(docx.unreadable(landed), f"{out_root}/quarantine", batch_id)
         seen = _earlier_batches(landed.sparkSession, f"{out_root}/digests", batch_id)
         firsts = landed.groupBy("digest").agg(F.min(F.struct("modified_at", "path")).alias("_first"))
         earlier = seen.groupBy("digest").agg(F.min(F.struct("modified_at", "path")).alias("_seen"))
@@ -108,10 +103,7 @@ def start_word_file_ingest(files: DataFrame, out_root: str, checkpoint: str) ->
         )
         _append(copies, f"{out_root}/copies", batch_id)
         _append(landed.select("digest", "path", "modified_at"), f"{out_root}/digests", batch_id)
-        paras = parsed.where(F.col("error").isNull()).select(
-            "path", docx.doc_name(F.col("path")).alias("doc"), "para_no", "text"
-        )
-        _append(paras, f"{out_root}/paragraphs", batch_id)
+        _append(docx.parsed_paragraphs(parsed).drop("modified_at"), f"{out_root}/paragraphs", batch_id)
 
     return (
         files.writeStream.foreachBatch(handle)
@@ -121,15 +113,10 @@ def start_word_file_ingest(files: DataFrame, out_root: str, checkpoint: str) ->
     )
 
 
-def _default_root(spark: SparkSession, job: str, source: str) -> str:
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return output_path(spark, job, key)
-
-
 def subtitle_stream_ingest(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the subtitle ingest over the landed listing until caught up; return the cue table."""
     source = exact_glob(table_path(tables_dir, "subtitle_files"))
-    root = out_root or _default_root(spark, "subtitle_stream", source)
+    root = state_folder(spark, out_root or default_root(spark, "subtitle_stream", source), source)
     query = start_subtitle_ingest(landed_files(spark, source), root, f"{root}/_checkpoint")
     query.awaitTermination()
     return read_appended(spark, f"{root}/cues", CUE_SCHEMA).select(*subtitles.CUE_COLUMNS)
@@ -138,7 +125,7 @@ def subtitle_stream_ingest(spark: SparkSession, tables_dir: str, out_root: str |
 def word_files_stream_ingest(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the Word-file ingest over the landed listing until caught up; return paragraphs."""
     source = exact_glob(table_path(tables_dir, "word_files"))
-    root = out_root or _default_root(spark, "word_file_stream", source)
+    root = state_folder(spark, out_root or default_root(spark, "word_file_stream", source), source)
     query = start_word_file_ingest(landed_files(spark, source), root, f"{root}/_checkpoint")
     query.awaitTermination()
     return read_appended(spark, f"{root}/paragraphs", PARAGRAPH_SCHEMA).select("path", "doc", "para_no", "text")

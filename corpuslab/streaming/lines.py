@@ -6,6 +6,8 @@ micro-batch:
 
 1. merges its rows into the stored current-line table (the greatest
    ``fetched_at`` wins, then the greatest text; merging is idempotent);
+   lines and counts are kept in buckets of works, and only the buckets of the
+   batch's works are read and written;
 2. recomputes the word counts of the works the batch touched from their
    current lines (a revision can move a boilerplate marker, so a work is the
    unit of recomputation) and swaps them into the stored count table;
@@ -19,21 +21,23 @@ stop changes nothing. Spark's checkpoint holds the stream's progress.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from corpuslab.operators import ranking
 from corpuslab.operators.frequency import term_counts, tf_idf
 from corpuslab.operators.tokens import remove_stop_words, tokenize_words
-from corpuslab.session import cut_lineage, output_path
+from corpuslab.session import cut_lineage
 from corpuslab.sources import books, store
 from corpuslab.sources.lexicon import stop_lexicon
 from corpuslab.sources.tables import BOOK_LINES, exact_glob, read_table, table_path
+from corpuslab.streaming.state import default_root, state_folder
 
-COUNTS_SCHEMA = "work_id long, word string, n long"
+COUNTS_SCHEMA = StructType(
+    [StructField("work_id", LongType()), StructField("word", StringType()), StructField("n", LongType())]
+)
 SIGNATURE_SCHEMA = "work_id long, title string, word string, n long, tf_idf double, rank int"
 
 
@@ -62,29 +66,6 @@ def signature_table(counts: DataFrame, works: DataFrame | None, k: int = 15) ->
     return top.join(titles, "work_id", "left").select("work_id", "title", "word", "n", "tf_idf", "rank")
 
 
-# Batches touching at most this many (work_id, line_no) keys merge only those keys.
-BROADCAST_KEYS_LIMIT = 5_000_000
-
-
-def merge_lines(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """The current-line table after applying ``rows`` (one row per work line).
-
-    Only keys present in the batch can change. When the batch's keys are few
-    enough to ship to every task, stored rows with other keys pass through
-    untouched (no shuffle of the stored table) and only the touched keys are
-    re-merged; otherwise the whole table is merged in one aggregation.
-    """
-    fields = BOOK_LINES.fieldNames()
-    keys = ["work_id", "line_no"]
-    stored_keys = cut_lineage(rows.select(*keys).distinct())
-    if stored_keys.count() > BROADCAST_KEYS_LIMIT:
-        return books.latest_lines(current.unionByName(rows)).select(*fields)
-    touched = F.broadcast(stored_keys)
-    untouched = current.join(touched, keys, "left_anti").select(*fields)
-    changed = books.latest_lines(current.join(touched, keys, "left_semi").unionByName(rows)).select(*fields)
-    return untouched.unionByName(changed)
-
-
 def apply_line_batch(
     batch: DataFrame,
     batch_id: int,
@@ -97,22 +78,26 @@ def apply_line_batch(
     spark = batch.sparkSession
     version = _version(batch_id)
     lines_dir, counts_dir, sig_dir = f"{root}/lines", f"{root}/counts", f"{root}/signatures"
-    rows = batch.select(*BOOK_LINES.fieldNames())
+    rows = cut_lineage(batch.select(*BOOK_LINES.fieldNames()))
+    buckets = [r[0] for r in rows.select(store.bucket_of("work_id")).distinct().collect()]
+    if not buckets:
+        return
 
     if store.current_version(spark, lines_dir) != version:
-        previous = _current_or_empty(spark, lines_dir, BOOK_LINES)
-        store.write_version(merge_lines(previous, rows), lines_dir, version=version)
-    lines = store.read_current(spark, lines_dir, BOOK_LINES)
+        stored = store.read_buckets(spark, lines_dir, BOOK_LINES, buckets)
+        merged = books.latest_lines(stored.unionByName(rows)).select(*BOOK_LINES.fieldNames())
+        store.write_buckets(merged, lines_dir, "work_id", buckets, version)
 
     if store.current_version(spark, counts_dir) != version:
-        touched = rows.select("work_id").distinct()
-        fresh = work_counts(lines.join(touched, "work_id", "left_semi"), lexicon)
-        previous = _current_or_empty(spark, counts_dir, COUNTS_SCHEMA)
-        counts = previous.join(touched, "work_id", "left_anti").unionByName(fresh)
-        store.write_version(counts, counts_dir, version=version)
+        touched = rows.select(F.col("work_id").alias("touched")).distinct()
+        same_work = F.col("work_id").eqNullSafe(F.col("touched"))
+        lines = store.read_buckets(spark, lines_dir, BOOK_LINES, buckets)
+        fresh = work_counts(lines.join(touched, same_work, "left_semi"), lexicon)
+        others = store.read_buckets(spark, counts_dir, COUNTS_SCHEMA, buckets).join(touched, same_work, "left_anti")
+        store.write_buckets(others.unionByName(fresh), counts_dir, "work_id", buckets, version)
 
     if signatures and store.current_version(spark, sig_dir) != version:
-        counts = store.read_current(spark, counts_dir, COUNTS_SCHEMA)
+        counts = store.read_buckets(spark, counts_dir, COUNTS_SCHEMA)
         store.write_version(signature_table(counts, works), sig_dir, version=version)
 
 
@@ -144,24 +129,22 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _default_root(spark: SparkSession, job: str, source: str) -> str:
-    return output_path(spark, job, hashlib.sha1(source.encode()).hexdigest()[:12])
-
-
 def book_lines_stream_word_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the line table until caught up; return ``work_id, word, n``."""
     source = exact_glob(table_path(tables_dir, "book_lines"))
-    root = out_root or _default_root(spark, "line_stream_counts", source)
     lexicon = stop_lexicon(read_table(spark, tables_dir, "stop_words"))
+    root = state_folder(spark, out_root or default_root(spark, "line_stream_counts", source), source, lexicon)
     start_line_stream(line_stream(spark, source), root, lexicon).awaitTermination()
-    return _current_or_empty(spark, f"{root}/counts", COUNTS_SCHEMA)
+    return store.read_buckets(spark, f"{root}/counts", COUNTS_SCHEMA)
 
 
 def incremental_signature_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the line table until caught up; return the refreshed signature table."""
     source = exact_glob(table_path(tables_dir, "book_lines"))
-    root = out_root or _default_root(spark, "signature_refresh", source)
     lexicon = stop_lexicon(read_table(spark, tables_dir, "stop_words"))
+    root = state_folder(spark, out_root or default_root(spark, "signature_refresh", source), source, lexicon)
     works = read_table(spark, tables_dir, "works")
     start_line_stream(line_stream(spark, source), root, lexicon, works, signatures=True).awaitTermination()
-    return _current_or_empty(spark, f"{root}/signatures", SIGNATURE_SCHEMA)
+    stored = _current_or_empty(spark, f"{root}/signatures", SIGNATURE_SCHEMA).drop("title")
+    # Titles as the catalogue has them now, also for works that no batch has touched since.
+    return stored.join(works.select("work_id", "title"), "work_id", "left").select("work_id", "title", "word", "n", "tf_idf", "rank")

@@ -94,6 +94,7 @@ def test_line_stream_equals_batch_counts_after_restart(spark, out_dir):
     from corpuslab.sources.books import read_text_corpus
     from corpuslab.operators.frequency import term_counts
     from corpuslab.operators.tokens import remove_stop_words, tokenize_words
+    from corpuslab.sources import store
     from corpuslab.streaming import lines as L
 
     rows = _line_rows()
@@ -107,7 +108,7 @@ def test_line_stream_equals_batch_counts_after_restart(spark, out_dir):
             L.start_line_stream(L.line_stream(spark, landing), f"{out_dir}/state", stop, signatures=True).awaitTermination()
     L.start_line_stream(L.line_stream(spark, landing, 1), f"{out_dir}/state", stop, signatures=True).awaitTermination()
     L.start_line_stream(L.line_stream(spark, landing), f"{out_dir}/state", stop, signatures=True).awaitTermination()
-    got = sorted(tuple(r) for r in L._current_or_empty(spark, f"{out_dir}/state/counts", L.COUNTS_SCHEMA).collect())
+    got = sorted(tuple(r) for r in store.read_buckets(spark, f"{out_dir}/state/counts", L.COUNTS_SCHEMA).collect())
     batch = spark.createDataFrame(rows, BOOK_LINES)
     want_df = term_counts(remove_stop_words(tokenize_words(read_text_corpus(batch), keys=["work_id", "line_no"]), stop), "work_id")
     want = sorted(tuple(r) for r in want_df.select("work_id", "word", "n").collect())
@@ -139,13 +140,11 @@ def test_subtitle_stream_restart(spark, out_dir):
     assert got == want and len(got) == 6
 
 
-@pytest.mark.parametrize("keys_limit", [5_000_000, 0])
-def test_merge_lines_in_batches_equals_one_merge(spark, monkeypatch, keys_limit):
+def test_lines_in_batches_equal_one_merge(spark, out_dir):
+    from corpuslab.sources import store
     from corpuslab.sources.books import latest_lines
     from corpuslab.streaming import lines as L
 
-    # keys_limit 0 forces the whole-table merge; the default merges touched keys only.
-    monkeypatch.setattr(L, "BROADCAST_KEYS_LIMIT", keys_limit)
     rnd = random.Random(21)
     rows = []
     for _ in range(300):
@@ -155,11 +154,30 @@ def test_merge_lines_in_batches_equals_one_merge(spark, monkeypatch, keys_limit)
         rows.append((*key, text, when))
     rows += rows[:20]  # exact repeats
     rnd.shuffle(rows)
-    current = spark.createDataFrame([], BOOK_LINES)
-    for i in range(0, len(rows), 60):
-        batch = spark.createDataFrame(rows[i : i + 60], BOOK_LINES)
-        current = L.merge_lines(current, batch)
-    got = sorted(tuple(r) for r in current.collect())
+    stop = spark.createDataFrame([("the",)], "word string")
+    for i in range(0, len(rows), 80):
+        L.apply_line_batch(spark.createDataFrame(rows[i : i + 80], BOOK_LINES), i // 80, out_dir, stop)
+    got = sorted(tuple(r) for r in store.read_buckets(spark, f"{out_dir}/lines", BOOK_LINES).collect())
     want_df = latest_lines(spark.createDataFrame(rows, BOOK_LINES)).select(*BOOK_LINES.fieldNames())
     want = sorted(tuple(r) for r in want_df.collect())
     assert got == want
+
+
+def test_line_batch_writes_only_its_works_buckets(spark, out_dir):
+    import os
+
+    from corpuslab.streaming import lines as L
+
+    def files():
+        return {os.path.join(d, f) for d, _, fs in os.walk(out_dir) for f in fs if "bucket=" in d and f.endswith(".parquet")}
+
+    stop = spark.createDataFrame([("the",)], "word string")
+    first = spark.createDataFrame([(w, 1, "red fox", T0) for w in range(8)], BOOK_LINES)
+    second = spark.createDataFrame([(3, 2, "blue owl", T0)], BOOK_LINES)
+    L.apply_line_batch(first, 0, out_dir, stop)
+    before = files()
+    L.apply_line_batch(second, 1, out_dir, stop)
+    after = files()
+    assert before <= after and len({os.path.dirname(f) for f in after - before}) == 2  # one bucket of lines, one of counts
+    L.apply_line_batch(second, 1, out_dir, stop)
+    assert files() == after

@@ -29,6 +29,11 @@ def word_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def spelled_tokens(text: Column) -> Column:
+    """The tokens of ``word_tokens`` as the text spells them, upper case kept."""
+    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+
+
 def normalize_word(word: Column) -> Column:
     """First ASCII letter/apostrophe run of a word, or null when there is none."""
     return F.regexp_substr(word, F.lit(NORMAL_WORD_PATTERN))

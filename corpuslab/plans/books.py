@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslab.functions.text import normalize_word
+from corpuslab.functions.text import normalize_word, word_tokens
 from corpuslab.operators import compare, graph, ranking, summaries
 from corpuslab.operators.frequency import document_totals, term_counts, term_frequency, tf_idf, word_shares
-from corpuslab.operators.tokens import next_token_pairs, remove_stop_words, tokenize_ngrams
+from corpuslab.operators.tokens import lexicon_for_join, next_token_pairs, remove_stop_words, tokenize_ngrams
 from corpuslab.plans import corpus
 from corpuslab.session import cut_lineage
 from corpuslab.sources import books, catalog
@@ -237,28 +237,32 @@ def tf_histogram(spark: SparkSession, tables_dir: str, cap: float = 0.0009, bins
     return summaries.histogram(tf, "tf", "work_id", bins, cap)
 
 
+def work_lengths(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``work_id, lines, tokens, kept, distinct`` of ``lines`` (``work_id, text``), read once.
+
+    Every line gives at least one row: one without a position if it has no
+    tokens, else one at position 0. So the count table that tells how often a
+    work uses each word also counts its lines.
+    """
+    tokens = lines.select("work_id", F.posexplode_outer(word_tokens(F.col("text"))).alias("pos", "word"))
+    counts = tokens.groupBy("work_id", "word").agg(
+        F.count("word").alias("n"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines")
+    )
+    stop = lexicon_for_join(lexicon).withColumn("stop", F.lit(True))
+    kept = F.col("word").isNotNull() & F.col("stop").isNull()
+    return counts.join(stop, "word", "left").groupBy("work_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("n").alias("tokens"),
+        F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("kept"),
+        F.count_if(kept).alias("distinct"),
+    )
+
+
 def work_length_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``work_id, title, lines, tokens, kept, distinct`` per work with body lines."""
-    body = corpus.body(spark, tables_dir)
-    lines = body.groupBy("work_id").agg(F.count("*").alias("lines"))
-    toks = corpus.tokens(spark, tables_dir)
-    tokens = toks.groupBy("work_id").agg(F.count("*").alias("tokens"))
-    counts = corpus.counts_by_work(spark, tables_dir)
-    kept = counts.groupBy("work_id").agg(F.sum("n").alias("kept"), F.count("*").alias("distinct"))
+    lengths = work_lengths(corpus.body(spark, tables_dir), corpus.lexicon(spark, tables_dir))
     titles = corpus.works(spark, tables_dir).select("work_id", "title")
-    return (
-        lines.join(tokens, "work_id", "left")
-        .join(kept, "work_id", "left")
-        .join(titles, "work_id", "left")
-        .select(
-            "work_id",
-            "title",
-            "lines",
-            F.coalesce("tokens", F.lit(0)).alias("tokens"),
-            F.coalesce("kept", F.lit(0)).alias("kept"),
-            F.coalesce("distinct", F.lit(0)).alias("distinct"),
-        )
-    )
+    return lengths.join(titles, "work_id", "left").select("work_id", "title", "lines", "tokens", "kept", "distinct")
 
 
 # ---------------------------------------------------------------- bigram graph

@@ -91,14 +91,11 @@ def document_series_words(
     has ``series, word, tf, rank``. A document's words with ``n > min_n`` are
     dense-ranked by count (tf uses the full document total); a shared word
     scores the product of its two ranks and is kept when the score is below
-    ``cap``. Both ranks are 1 or more, so a word ranked at ``cap`` or beyond
-    on either side is left out before the join.
+    ``cap``.
     """
     tf = term_frequency(doc_counts, "doc").where(F.col("n") > F.lit(min_n))
     doc_ranks = ranking.dense_rank_by(tf, "n", "doc")
-    near = F.col("rank") < F.lit(cap)
-    scores = compare.rank_products(doc_ranks.where(near), series_ranks.where(near), doc="doc", probe="series")
-    return compare.shared_prominent(scores, cap).select("series", "doc", "word", "score")
+    return compare.prominent_products(doc_ranks, series_ranks, cap, doc="doc").select("series", "doc", "word", "score")
 
 
 def document_series_affinity(

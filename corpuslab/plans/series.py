@@ -118,9 +118,15 @@ def rank_products(spark: SparkSession, tables_dir: str, min_n: int = 4) -> DataF
     )
 
 
+def _prominent_products(spark: SparkSession, tables_dir: str, cap: int, min_n: int = 4) -> DataFrame:
+    return compare.prominent_products(
+        books.rank_by_document(spark, tables_dir, min_n), rank_corpus(spark, tables_dir), cap
+    )
+
+
 def shared_prominent_words(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
     """``series, work_id, word, score, position``: shared words with rank product below ``cap``."""
-    shared = compare.shared_prominent(rank_products(spark, tables_dir), cap)
+    shared = _prominent_products(spark, tables_dir, cap)
     return ranking.order_positions(
         shared.select("series", "work_id", "word", "score"),
         [F.col("score").asc(), F.col("word").asc()],
@@ -130,7 +136,7 @@ def shared_prominent_words(spark: SparkSession, tables_dir: str, cap: int = 1000
 
 def corpus_affinity(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
     """``series, work_id, affinity``: number of shared prominent words."""
-    shared = compare.shared_prominent(rank_products(spark, tables_dir), cap)
+    shared = _prominent_products(spark, tables_dir, cap)
     return compare.affinity(shared).select("series", "work_id", "affinity")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuslab.llm import decontamination, labelled, packing, pii, shingle_join, tokens, toxicity
 from corpuslab.session import ensure_checkpoint_dir
@@ -22,9 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = shingle_join.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, null being the largest.
+
+    Ids may be missing or repeated, so rows are told apart by their file and
+    their place in it; ``docs`` must be read from Parquet files.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    rows = docs.withColumn("_row", row)
+    groups = shingle_join.near_duplicates(rows, key="_row")
+    copies = groups.filter(~F.col("_row").eqNullSafe(F.col("component_id"))).select("_row.file", "_row.place")
+    placed = docs.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    return placed.join(copies, (F.col("_file") == F.col("file")) & (F.col("_place") == F.col("place")), "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

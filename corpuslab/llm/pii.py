@@ -51,6 +51,22 @@ def mod_97(code: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Where account numbers with right check digits start and end.
+
+    A capital word or another number may follow in the same form, so the
+    shorter ends at spaces are tried too, and the search goes on right behind
+    a number, or inside a match that holds none from its start.
+    """
+    at = 0
+    while m := IBAN.search(text, at):
+        ends = [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")]
+        end = next((e for e in ends if mod_97(text[m.start() : e])), None)
+        if end:
+            yield m.start(), end
+        at = end or m.start() + 1
+
+
 def _is_ip(match: re.Match) -> bool:
     parts = (p.lstrip("0") for p in match[0].split("."))
     return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
@@ -71,7 +87,7 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of all personal data in a text, by start and then by kind.
 
     Matches of one kind don't overlap; one that fails its check is dropped
-    and not tried again from a later start. Spans of the two kinds that need
+    and, but for account numbers, not tried again from another place. Spans of the two kinds that need
     context don't overlap any other span.
     """
     found = []
@@ -82,12 +98,12 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
         found += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if _is_card(m)]
         if "+" in text:
             found += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if _is_phone(m)]
-        for kind, pattern in ((4, IBAN), (5, LOCAL_PHONE)):
-            for m in pattern.finditer(text):
-                around = text[max(0, m.start() - NEAR) : m.start()] + " " + text[m.end() : m.end() + NEAR]
-                score = FORM + CHECKSUM * (kind == 4 and mod_97(m[0])) + WORD * bool(CONTEXT[KINDS[kind]].search(around))
-                if score >= (ENOUGH if kind == 5 else CHECKSUM + FORM) and not any(a < m.end() and m.start() < b for a, _, b in found):
-                    found.append((m.start(), kind, m.end()))
+        for kind, spans in ((4, _accounts(text)), (5, (m.span() for m in LOCAL_PHONE.finditer(text)))):
+            for start, end in spans:
+                around = text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR]
+                score = FORM + CHECKSUM * (kind == 4) + WORD * bool(CONTEXT[KINDS[kind]].search(around))
+                if score >= (ENOUGH if kind == 5 else CHECKSUM + FORM) and not any(a < end and start < b for a, _, b in found):
+                    found.append((start, kind, end))
     return [(a, KINDS[kind], b) for a, kind, b in sorted(found)]
 
 

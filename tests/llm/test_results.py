@@ -154,6 +154,14 @@ def test_personal_data():
     ]
 
 
+def test_account_numbers_before_other_capitals():
+    """The numbers are published examples, not accounts of anyone."""
+    spanish, british = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{spanish} BIC X", f"{spanish} CODE AB", f"{spanish.replace(' ', '')} BIC", f"REF AB12 {spanish} {british} UK"):
+        want = [n for n in (spanish, spanish.replace(" ", ""), british) if n in text]
+        assert [text[a:b] for a, k, b in pii.find_spans(text) if k == "iban"] == want
+
+
 def test_benchmark_passages(spark):
     item, other, text = (" ".join(_texts(s, 1, 60) * 3 + _texts(s + 50, 12)) for s in (9, 10, 11))
     edited = item[20:50] + "#" + item[51:90] + item[92:200]

@@ -7,10 +7,13 @@ that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslab.llm import decontamination, labelled, near_vectors, packing, pii, quality, shingle_join, suffix_tree, tokens, toxicity, urls
+from corpuslab.llm import decontamination, filter_audit, labelled, near_vectors, packing, pii, quality, shingle_join, suffix_tree, token_files, tokens, toxicity, urls
+from corpuslab.session import ensure_checkpoint_dir
 from corpuslab.sources.tables import table_path
 
 #: Score from which a document gets label 1.
@@ -81,3 +84,17 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to leave out by their URL, and by which rule."""
     return urls.filter_urls(_table(spark, tables_dir, "pages"), urls.learn(urls.labelled_urls(spark)))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, step by step, in all 120 orders, and which labelled documents that costs."""
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failures = filter_audit.text_failures(_table(spark, tables_dir, "documents"), keep=["source"]).join(labels, "doc_id", "left")
+    return filter_audit.order_audit(failures, "ABCDE", part="source", losses={"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token files of all documents, read back: where each document's ids lie, how many there are, and their checksum."""
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), tokens.tokenizer_file("word_bpe_49k.json"), folder, end_id=2)
+    return token_files.read_token_files(spark, folder).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -20,21 +20,24 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpuslab.llm.text import slices, text_bytes
+from corpuslab.llm.text import slices
 from corpuslab.llm.tokens import _byte_letters, _once, _tokenizer
 from corpuslab.session import cut_lineage
 
 #: Ids in a block; a longer document has a block of its own.
 BLOCK = 1 << 20
 
+#: Bytes of text tokenised at a time; words that occur in them more than once are split and merged once.
+AT_ONCE = 1 << 22
+
 #: Which bytes of four 4-byte numbers are stored, for each control byte.
 STORED = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]
 STORED = STORED.reshape(256, 16)
@@ -59,45 +62,68 @@ def unpacked(control: bytes, data: bytes, n: int) -> np.ndarray:
 class WordIds:
     """Token ids of whole texts, for tokenizers of lower-cased words with an end-of-word mark.
 
-    Texts of Latin-1 characters are split and merged here, an end mark behind
-    each word, which gives the full tokenizer's ids in a fraction of the time.
-    Words with other characters go to the full tokenizer, and so do texts that
-    hold a special token's string.
+    White space divides tokens, so each different word of a column is split and
+    merged once. Words of Latin-1 characters are merged here, an end mark behind
+    each part, which gives the full tokenizer's ids in a fraction of the time.
+    Others go to the full tokenizer, and so do those that hold a special
+    token's string.
     """
 
-    #: The tokenizer's own split of lower-cased text, spelled out for Latin-1.
-    SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
-    MARK, WORD_END = "\x00", "</w>"
+    #: The tokenizer's own split of lower-cased text, spelled out for Latin-1; here a new line divides words.
+    SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|\n|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
+    MARK, WORD_END, OTHER = "\x00", "</w>", re.compile("[^\x01-\xff]")
 
     def __init__(self, definition: str):
         from tiktoken import Encoding
 
-        self.tokenizer, letters = _tokenizer(definition), _byte_letters()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        ranks = {}
-        for token, i in json.loads(definition)["model"]["vocab"].items():
+        self.definition, tokenizer, letters, ranks = definition, json.loads(definition), _byte_letters(), {}
+        self.special = [t["content"] for t in tokenizer["added_tokens"]]
+        for token, i in tokenizer["model"]["vocab"].items():
             word = token.removesuffix(self.WORD_END)
             ranks[bytes(map(letters.__getitem__, word)) + self.MARK.encode() * (word != token)] = i
+        self.line = ranks[b"\n\x00"]
         self.encoding = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
-    def _library(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _latin(self, text: str) -> np.ndarray:
-        words = self.SPLIT.findall(text.lower())
-        return self.encoding.encode_to_numpy(self.MARK.join([*words, ""]), disallowed_special=())
-
-    def _is_latin(self, text: str) -> bool:
-        return max(text, default="") <= "\xff" and self.MARK not in text
-
-    def __call__(self, raw: bytes) -> np.ndarray:
-        text = raw.decode("utf-8", "replace")
-        if any(s in text for s in self.special):
-            return self._library(text)
-        if self._is_latin(text):
+    def _plain(self, text: str) -> bool:
+        return not self.OTHER.search(text) and not any(s in text for s in self.special)
+
+    def _latin(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in ``words``, which a new line ends each, and how many each has."""
+        parts = self.SPLIT.findall(words.lower())
+        ids = self.encoding.encode_to_numpy(self.MARK.join([*parts, ""]), disallowed_special=())
+        ends = np.flatnonzero(ids == self.line)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row, and how many each has."""
+        listed = pa.ListArray.from_arrays([0, len(words)], words.view(pa.binary()))
+        text = pc.binary_join(listed, b"\n")[0].as_py().decode("utf-8", "replace") + "\n" * (len(words) > 0)
+        if self._plain(text):
             return self._latin(text)
-        runs = groupby((w.decode("utf-8", "replace") for w in raw.split()), self._is_latin)
-        return np.concatenate([(self._latin if latin else self._library)(" ".join(words)) for latin, words in runs])
+        words = text.split("\n")[:-1]
+        plain, library = list(map(self._plain, words)), _once(_tokenizer, self.definition)
+        ids, sizes = self._latin("".join(w + "\n" for w, p in zip(words, plain) if p))
+        merged = iter(np.split(ids, np.cumsum(sizes)))
+        found = [next(merged) if p else np.array(library.encode(w, add_special_tokens=False).ids, np.uint32) for w, p in zip(words, plain)]
+        return np.concatenate(found), np.array(list(map(len, found)))
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, each with ``end_id`` behind it, and where each text's begin in them."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        ids, sizes = self._distinct(coded.dictionary)
+        ids, sizes = np.append(ids, end_id), np.append(sizes, 1)  # the end id is one more word, behind each text
+        last = words.offsets.to_numpy() - words.offsets[0].as_py()
+        which = np.insert(coded.indices.to_numpy(), last[1:], len(sizes) - 1)
+        ends = np.cumsum(sizes[which])
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends + sizes[which], sizes[which])
+        return ids[at], np.append(0, ends[last[1:] + np.arange(len(texts))])
+
+
+def _binary(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column with the bytes of the numbers between each two ``bounds``."""
+    offsets = bounds.astype(np.int32) * np.int32(numbers.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
 
 
 def _encoded(docs: DataFrame, definition: str, end_id: int, width: type, key: str, text: str) -> DataFrame:
@@ -105,11 +131,9 @@ def _encoded(docs: DataFrame, definition: str, end_id: int, width: type, key: st
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = _once(WordIds, definition)
-        for part in slices(batches, 2):
-            data, bounds = text_bytes(part.column(2))
-            raw = data.tobytes()
-            ids = [np.append(to_ids(raw[a:b]), end_id).astype(width).tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.binary())], ["key", "tie", "ids"])
+        for part in slices(batches, 2, AT_ONCE):
+            ids, bounds = to_ids(part.column(2), end_id)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _binary(ids.astype(width), bounds)], ["key", "tie", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     given = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
@@ -131,8 +155,8 @@ def _id_counts(encoded: DataFrame, width: type, vocabulary: int) -> DataFrame:
 
 
 def _files(spark: SparkSession, ids: int) -> int:
-    """Into how many files ``ids`` go: each holds up to 2^28 ids, fewer while there are tasks to spare."""
-    return 1 + max(ids >> 28, min(ids >> 22, spark.sparkContext.defaultParallelism))
+    """Into how many files ``ids`` go: each holds up to 2^27 ids, fewer while there are tasks to spare."""
+    return 1 + max(ids >> 27, min(ids >> 22, 4 * spark.sparkContext.defaultParallelism))
 
 
 def write_token_files(docs: DataFrame, definition: str, folder: str, *, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -204,11 +228,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for i in range(batch.num_rows):
                 start, keys, sizes, control, data = (c[i] for c in batch.columns)
                 own = sizes.values.to_numpy()
-                ids = by_rank[unpacked(control.as_py(), data.as_py(), own.sum())]
-                ends = np.cumsum(own)
-                each = pa.Array.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(np.append(0, 4 * ends)), pa.py_buffer(ids)])
-                for part in slices([pa.RecordBatch.from_arrays([keys.values, pa.array(start.as_py() + ends - own), sizes.values, each], ["key", "start", "n_tokens", "ids"])], 3):
-                    yield part.set_column(3, "ids", part.column(3).cast(pa.binary()))
+                ids, bounds = by_rank[unpacked(control.as_py(), data.as_py(), own.sum())], np.append(0, np.cumsum(own))
+                yield pa.RecordBatch.from_arrays([keys.values, pa.array(start.as_py() + bounds[:-1]), sizes.values, _binary(ids, bounds)], ["key", "start", "n_tokens", "ids"])
 
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
     given = placed.select((F.col("before") + F.col("start")).alias("start"), "keys", "sizes", "control", "data")

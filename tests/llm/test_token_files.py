@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpuslab.llm import token_files, tokens
@@ -31,8 +32,11 @@ def test_ids_equal_the_library():
     words = ["The", "quick", "isthlywhin", "1999", "²x", "naïve", "ÀÉÎ"]
     texts = ["a" + c + "B" + c + c + " 1" for c in latin] + ["".join(rng.choices(latin, k=40)) for _ in range(500)]
     texts += ["".join(rng.choices(pieces + words + [" ", " ", "\n"], k=12)) for _ in range(1500)]
-    for text in texts:
-        assert to_ids(text.encode()).tolist() == _ids(text), repr(text)
+    for part in (texts, *([t] for t in texts[:400]), [None, "", " \n"], []):
+        ids, bounds = to_ids(pa.array(part, pa.string()), 7)
+        assert len(bounds) == len(part) + 1
+        for text, own in zip(part, np.split(ids, bounds[1:-1])):
+            assert own.tolist() == [*_ids(text), 7], repr(text)
 
 
 def test_files_hold_every_document_in_order(spark, out_dir):

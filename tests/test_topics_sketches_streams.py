@@ -31,12 +31,11 @@ def test_planted_topics_are_recovered(spark):
     assert [r["term"] for r in voc.orderBy("term_id").collect()] == sorted(w for v in vocab for w in v)
     dtm = T.document_term_matrix(df, voc)
     assert all(r["indices"] == sorted(r["indices"]) for r in dtm.collect())
-    vectors = T.as_vectors(dtm).cache()
-    model = T.fit_lda(vectors, k=3, seed=1234)
-    beta = T.topic_terms(model, voc)
+    model = T.fit_topics(df, k=3, seed=1234)
+    beta = T.topic_terms(model)
     sums = {r["topic"]: r["s"] for r in beta.groupBy("topic").agg(F.sum("beta").alias("s")).collect()}
     assert set(sums) == {1, 2, 3} and all(s == pytest.approx(1.0, abs=1e-6) for s in sums.values())
-    gamma = T.document_topics(model, vectors)
+    gamma = T.document_topics(model, df)
     g = {r["work_id"]: r["s"] for r in gamma.groupBy("work_id").agg(F.sum("gamma").alias("s")).collect()}
     assert all(s == pytest.approx(1.0, abs=1e-6) for s in g.values())
     dom = T.dominant_topic(gamma).where("dominant")

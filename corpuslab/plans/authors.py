@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.functions.text import spelled_tokens, word_tokens
-from corpuslab.operators import ranking
-from corpuslab.operators.frequency import tf_idf
+from corpuslab.operators import ranking, style
+from corpuslab.operators.frequency import term_counts, tf_idf
 from corpuslab.operators.tokens import remove_stop_words
 from corpuslab.plans import books, corpus
 from corpuslab.session import cut_lineage
@@ -77,3 +77,28 @@ def signature_name_report(spark: SparkSession, tables_dir: str, k: int = 15) ->
     return shares.join(known, "work_id", "left").select(
         "work_id", "title", "author_id", "total", "words", "names", "name_share"
     )
+
+
+ATTRIBUTION = "work_id long, author_id long, nearest_author_id long, distance double"
+
+
+def attribution(counts: DataFrame, works: DataFrame, k: int = 150) -> DataFrame:
+    """``work_id, author_id, nearest_author_id, distance``: whose style each work is closest to.
+
+    ``counts`` has ``work_id, word, n`` with stop words, ``works`` has
+    ``work_id, author_id``. The ``k`` most frequent words are the markers.
+    """
+    scores = style.marker_scores(counts, k)
+    if scores is None:
+        return counts.sparkSession.createDataFrame([], ATTRIBUTION)
+    return style.nearest_authors(scores, works.select("work_id", "author_id"))
+
+
+def work_attribution(spark: SparkSession, tables_dir: str, k: int = 150) -> DataFrame:
+    """``work_id, author_id, nearest_author_id, distance``: an author to suggest for each work.
+
+    For a work of known author this checks the method, as the work itself
+    never counts towards the author's profile.
+    """
+    counts = cut_lineage(term_counts(corpus.tokens(spark, tables_dir), "work_id"))
+    return attribution(counts, corpus.works(spark, tables_dir), k)

@@ -45,6 +45,6 @@ def percent_decode(value: Column) -> Column:
 
 
 def path_segment(path: Column, from_end: int) -> Column:
-    """The path segment ``from_end`` places from the end (1 is the file name)."""
+    """The path segment ``from_end`` places from the end (1 is the file name), null if the path has fewer."""
     parts = F.split(path, "/")
-    return F.element_at(parts, -from_end)
+    return F.nullif(F.try_element_at(parts, F.lit(-from_end)), F.lit(""))

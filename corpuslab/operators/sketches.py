@@ -3,26 +3,22 @@
 * distinct words: HyperLogLog++ (``approx_count_distinct``), per document and
   for the corpus in one ``rollup`` pass;
 * term-frequency quantiles: Greenwald-Khanna style ``percentile_approx``;
-* heavy hitters: a Misra-Gries summary per partition, merged by a Spark
-  aggregation. Misra-Gries with ``m`` counters undercounts a word by at most
-  ``(N - kept mass) / (m + 1)``; adding that bound back gives an estimate
-  that is never below the true count and at most ``eps * N`` above it.
+* heavy hitters: Spark's frequent-items summaries, whose estimate is never
+  below the true count and exceeds it by a bounded share of all rows.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.session import cut_lineage
+#: A summary that tracks m words overestimates by at most this / m of all rows.
+ERROR_SIZE = 3.5 * 0.75
 
-# The summary code runs on executors; ship it with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: Groups in which summaries are merged before the last merge.
+MERGES = 1000
 
 
 def approx_distinct(df: DataFrame, value: str, by: str, rsd: float = 0.01) -> DataFrame:
@@ -41,43 +37,18 @@ def approx_quantiles(
     return out.select(by, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(counters: int):
-    def summarise(batches):
-        kept = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            words = pdf["word"]
-            seen += len(words)
-            kept = kept.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept - cut
-                kept = kept[kept > 0]
-        slack = seen - int(kept.sum())
-        rows = pd.DataFrame({"word": kept.index.astype("object"), "c": kept.values.astype("int64")})
-        rows["seen"] = 0
-        extra = pd.DataFrame({"word": [None], "c": [slack], "seen": [seen]})
-        yield pd.concat([rows, extra], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
-    """``word, n_est`` for every word with count at least ``phi * N``.
+    """``word, n_est`` for every word with count at least ``phi * N``; null words don't count.
 
     No word below ``(phi - eps) * N`` appears, and ``n <= n_est <= n + eps*N``.
-    Each task summarises its own rows with ``ceil(1/eps) - 1`` counters; the
-    summaries are merged with a grouped sum, so no full exact count of the
-    vocabulary is ever built.
+    Tasks summarise their own rows and summaries of a fixed size are merged,
+    in ``MERGES`` groups first, so neither the vocabulary nor the number of
+    tasks decides how much one task reads.
     """
-    counters = max(1, math.ceil(1.0 / eps) - 1)
-    summary = words.select("word").mapInPandas(_misra_gries(counters), "word string, c long, seen long")
-    merged = cut_lineage(summary.groupBy("word").agg(F.sum("c").alias("c"), F.sum("seen").alias("seen")))
-    total = merged.where(F.col("word").isNull()).select(F.max("seen")).scalar()
-    slack = merged.where(F.col("word").isNull()).select(F.max("c")).scalar()
-    bound = F.floor(slack / F.lit(counters + 1))
-    return (
-        merged.where(F.col("word").isNotNull())
-        .select("word", (F.col("c") + bound).cast("long").alias("n_est"))
-        .where(F.col("n_est") >= F.lit(phi) * total)
-    )
+    k = math.ceil(1 / (phi - eps))  # no more words can reach an estimate of phi * N
+    tracked = max(math.ceil(ERROR_SIZE / eps), k)
+    placed = words.where(F.col("word").isNotNull()).select("word", F.pmod(F.spark_partition_id(), F.lit(MERGES)).alias("part"))
+    parts = placed.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("summary"), F.count("*").alias("n"))
+    whole = parts.agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("total"))
+    found = whole.where("total > 0").select("total", F.expr(f"inline(approx_top_k_estimate(summary, {k}))"))
+    return found.where(F.col("count") >= phi * F.col("total")).select(F.col("item").alias("word"), F.col("count").alias("n_est"))

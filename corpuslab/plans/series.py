@@ -156,5 +156,6 @@ def align_scores(spark: SparkSession, tables_dir: str, series: str | None = None
         chosen = read_subtitle_cues(spark, tables_dir).select(F.min("series")).scalar()
     else:
         chosen = F.lit(series)
-    one = scores.where(F.col("series") == chosen)
+    # Stored, as the grid reads the scores for its words, its works and its cells.
+    one = cut_lineage(scores.where(F.col("series") == chosen))
     return compare.align_scores(one).select("word", "work_id", "score")

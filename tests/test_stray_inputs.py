@@ -25,6 +25,16 @@ def test_stray_subtitle_paths_and_long_cue_ids_stop_nothing(spark):
     assert [(r.cue_id, r.reason) for r in subtitles.bad_cues(files).collect()] == [(None, "no cue id")]
 
 
+def test_short_subtitle_paths_give_their_cues(spark, out_dir):
+    paths = ["x.srt", "/S01E02.srt", "Season%203/x.srt", "/Season%204/x.srt", "Show/Season%205/x%20S05E06.srt"]
+    files = _files(spark, {path: CUE.format(i) for i, path in enumerate(paths)})
+    want = [(None, None, None), (None, None, 2), (None, 3, None), (None, 4, None), ("Show", 5, 6)]
+    cues = subtitles.read_subtitle_cues(files).orderBy("cue_id")
+    assert [(r.series, r.season_num, r.episode_num) for r in cues.collect()] == want
+    files.write.parquet(f"{out_dir}/subtitle_files.parquet")
+    assert jobs.ingest_subtitle_series(spark, out_dir, f"{out_dir}/stored").count() == len(paths)
+
+
 def test_latest_lines_follow_the_given_table(spark, out_dir):
     at = datetime.datetime(2026, 1, 1)
     for name, works in (("a", [1, 2]), ("b", [3])):

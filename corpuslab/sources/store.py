@@ -10,17 +10,22 @@ Old versions are kept; pruning them is left to the table's owner.
 
 A table that changes in few places can be kept in buckets of a key. A version
 then holds only the buckets that it replaces, the log names them, and readers
-take each bucket from the newest version that has it.
+take each bucket from the newest version that has it. The table starts as one
+bucket, and a bucket that has grown too large is replaced by smaller ones, so
+a small change rewrites a small part of the table, however large that is.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from corpuslab.session import cut_lineage
 
 LOG = "_log"
 
@@ -86,38 +91,89 @@ def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     return reader.parquet(version_path(table_dir, version))
 
 
-#: Buckets of a bucketed table; part of its stored form.
-BUCKETS = 32
+#: Rows that a bucket may hold besides those of its largest key.
+BUCKET_ROWS = 1 << 20
+
+#: The whole table. Bucket "d-p" has the keys whose hash leaves p when divided by 2^d.
+WHOLE = "0-0"
+
+
+def _parsed(bucket: str) -> tuple[int, int]:
+    depth, _, place = bucket.partition("-")
+    if not place:
+        raise ValueError("this table's buckets were stored by an earlier version of the library; write it anew in another folder")
+    return int(depth), int(place)
+
+
+def _name(depth: int, place: int) -> str:
+    return f"{depth}-{place}"
+
+
+def _bucket(key: str, buckets: Iterable[str]) -> Column:
+    """Which of ``buckets`` a row belongs to, null if to none."""
+    places: dict[int, list[int]] = {}
+    for depth, place in map(_parsed, buckets):
+        places.setdefault(depth, []).append(place)
+
+    def at(depth: int) -> Column:
+        place = F.pmod(F.hash(key), F.lit(1 << depth))
+        name = F.concat(F.lit(f"{depth}-"), place)
+        return name if len(places[depth]) == 1 << depth else F.when(place.isin(places[depth]), name)
+
+    return F.coalesce(*map(at, places))
 
 
-def bucket_of(key: str) -> Column:
-    """The bucket, 0 to ``BUCKETS`` - 1, that a row belongs to."""
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
+def current_buckets(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The table's buckets, each with the newest version that has it; none when nothing was committed yet."""
+    log = committed_versions(spark, table_dir)
+    if log is None:
+        return {}
+    newest = log.select("version", F.explode(F.split("note", ",")).alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version"))
+    found = {r["bucket"]: r["version"] for r in newest.collect()}
+    split = {_name(d, place % (1 << d)) for depth, place in map(_parsed, found) for d in range(depth)}
+    return {bucket: version for bucket, version in found.items() if bucket not in split}
+
+
+def buckets_of(rows: DataFrame, table_dir: str, key: str) -> list[str]:
+    """The buckets of the table that the keys of ``rows`` belong to."""
+    buckets = current_buckets(rows.sparkSession, table_dir) or {WHOLE: ""}
+    return [r[0] for r in rows.select(_bucket(key, buckets)).distinct().collect()]
 
 
-def write_buckets(df: DataFrame, table_dir: str, key: str, buckets: list[int], version: str) -> None:
+def _split(df: DataFrame, key: str, buckets: list[str]) -> list[str]:
+    """``buckets``, those that have become too large replaced by the parts to split them into."""
+    keys = df.groupBy(_bucket(key, buckets).alias("bucket"), key).agg(F.count("*").alias("n"))
+    rest = keys.groupBy("bucket").agg((F.sum("n") - F.max("n")).alias("rest")).where(F.col("rest") > BUCKET_ROWS)
+    large = {r["bucket"]: r["rest"] for r in rest.collect()}
+    parts = []
+    for bucket in buckets:
+        depth, place = _parsed(bucket)
+        more = (large.get(bucket, 0) // BUCKET_ROWS).bit_length()
+        parts += [_name(depth + more, place + (i << depth)) for i in range(1 << more)]
+    return parts
+
+
+def write_buckets(df: DataFrame, table_dir: str, key: str, buckets: list[str], version: str) -> None:
     """Replace the given ``buckets`` of the table by the rows of ``df``, which has rows of no others.
 
     Rows are gathered by bucket for writing; adaptive execution splits a
     bucket that is much larger than the rest over several tasks.
     """
-    gathered = df.withColumn("bucket", bucket_of(key)).hint("rebalance", F.col("bucket"))
+    stored = cut_lineage(df)
+    parts = _split(stored, key, buckets)
+    gathered = stored.withColumn("bucket", _bucket(key, parts)).hint("rebalance", F.col("bucket"))
     gathered.write.mode("overwrite").partitionBy("bucket").parquet(version_path(table_dir, version))
-    commit(df.sparkSession, table_dir, version, ",".join(map(str, sorted(buckets))))
+    commit(df.sparkSession, table_dir, version, ",".join(sorted(parts)))
 
 
-def read_buckets(spark: SparkSession, table_dir: str, schema: StructType, only: list[int] | None = None) -> DataFrame:
+def read_buckets(spark: SparkSession, table_dir: str, schema: StructType, only: list[str] | None = None) -> DataFrame:
     """The newest rows of the table's buckets, or of ``only`` some; empty when nothing was committed yet."""
+    held: dict[str, list[str]] = {}
+    for bucket, version in current_buckets(spark, table_dir).items():
+        if only is None or bucket in only:
+            held.setdefault(version, []).append(bucket)
     rows = spark.createDataFrame([], schema)
-    log = committed_versions(spark, table_dir)
-    if log is None:
-        return rows
-    newest = log.select("version", F.explode(F.split("note", ",")).alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version"))
-    held: dict[str, list[int]] = {}
-    for entry in newest.collect():
-        if only is None or int(entry["bucket"]) in only:
-            held.setdefault(entry["version"], []).append(int(entry["bucket"]))
-    stored = StructType([*schema.fields, StructField("bucket", IntegerType())])
+    stored = StructType([*schema.fields, StructField("bucket", StringType())])
     for version, buckets in sorted(held.items()):
         part = spark.read.schema(stored).parquet(version_path(table_dir, version))
         rows = rows.unionByName(part.where(F.col("bucket").isin(buckets)).drop("bucket"))

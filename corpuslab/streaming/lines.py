@@ -79,11 +79,11 @@ def apply_line_batch(
     version = _version(batch_id)
     lines_dir, counts_dir, sig_dir = f"{root}/lines", f"{root}/counts", f"{root}/signatures"
     rows = cut_lineage(batch.select(*BOOK_LINES.fieldNames()))
-    buckets = [r[0] for r in rows.select(store.bucket_of("work_id")).distinct().collect()]
-    if not buckets:
+    if rows.isEmpty():
         return
 
     if store.current_version(spark, lines_dir) != version:
+        buckets = store.buckets_of(rows, lines_dir, "work_id")
         stored = store.read_buckets(spark, lines_dir, BOOK_LINES, buckets)
         merged = books.latest_lines(stored.unionByName(rows)).select(*BOOK_LINES.fieldNames())
         store.write_buckets(merged, lines_dir, "work_id", buckets, version)
@@ -91,7 +91,8 @@ def apply_line_batch(
     if store.current_version(spark, counts_dir) != version:
         touched = rows.select(F.col("work_id").alias("touched")).distinct()
         same_work = F.col("work_id").eqNullSafe(F.col("touched"))
-        lines = store.read_buckets(spark, lines_dir, BOOK_LINES, buckets)
+        lines = store.read_buckets(spark, lines_dir, BOOK_LINES, store.buckets_of(touched, lines_dir, "touched"))
+        buckets = store.buckets_of(touched, counts_dir, "touched")
         fresh = work_counts(lines.join(touched, same_work, "left_semi"), lexicon)
         others = store.read_buckets(spark, counts_dir, COUNTS_SCHEMA, buckets).join(touched, same_work, "left_anti")
         store.write_buckets(others.unionByName(fresh), counts_dir, "work_id", buckets, version)
@@ -133,7 +134,7 @@ def book_lines_stream_word_counts(spark: SparkSession, tables_dir: str, out_root
     """Stream the line table until caught up; return ``work_id, word, n``."""
     source = exact_glob(table_path(tables_dir, "book_lines"))
     lexicon = stop_lexicon(read_table(spark, tables_dir, "stop_words"))
-    root = state_folder(spark, out_root or default_root(spark, "line_stream_counts", source), source, lexicon)
+    root = state_folder(spark, out_root or default_root(spark, "line_counts", source), source, lexicon)
     start_line_stream(line_stream(spark, source), root, lexicon).awaitTermination()
     return store.read_buckets(spark, f"{root}/counts", COUNTS_SCHEMA)
 
@@ -142,7 +143,7 @@ def incremental_signature_refresh(spark: SparkSession, tables_dir: str, out_root
     """Stream the line table until caught up; return the refreshed signature table."""
     source = exact_glob(table_path(tables_dir, "book_lines"))
     lexicon = stop_lexicon(read_table(spark, tables_dir, "stop_words"))
-    root = state_folder(spark, out_root or default_root(spark, "signature_refresh", source), source, lexicon)
+    root = state_folder(spark, out_root or default_root(spark, "line_signatures", source), source, lexicon)
     works = read_table(spark, tables_dir, "works")
     start_line_stream(line_stream(spark, source), root, lexicon, works, signatures=True).awaitTermination()
     stored = _current_or_empty(spark, f"{root}/signatures", SIGNATURE_SCHEMA).drop("title")

@@ -52,6 +52,12 @@ def counts_by_work(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_lineage(term_counts(kept_tokens(spark, tables_dir), "work_id"))
 
 
+def counts_by_line_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``work_id, odd, word, n``: kept words on odd and on even lines apart, to test on one what the other taught."""
+    odd = (F.col("line_no") % 2 != 0).alias("odd")
+    return cut_lineage(kept_tokens(spark, tables_dir).groupBy("work_id", odd, "word").agg(F.count("*").alias("n")))
+
+
 def catalogued_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``work_id, author_id`` for catalogued works with a known author id."""
     return works(spark, tables_dir).where(F.col("author_id").isNotNull()).select("work_id", "author_id")

@@ -49,6 +49,7 @@ def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     tracked = max(math.ceil(ERROR_SIZE / eps), k)
     placed = words.where(F.col("word").isNotNull()).select("word", F.pmod(F.spark_partition_id(), F.lit(MERGES)).alias("part"))
     parts = placed.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("summary"), F.count("*").alias("n"))
-    whole = parts.agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("total"))
-    found = whole.where("total > 0").select("total", F.expr(f"inline(approx_top_k_estimate(summary, {k}))"))
+    # Grouped, as combining fails in a partition without summaries, which has no groups.
+    whole = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("total"))
+    found = whole.select("total", F.expr(f"inline(approx_top_k_estimate(summary, {k}))"))
     return found.where(F.col("count") >= phi * F.col("total")).select(F.col("item").alias("word"), F.col("count").alias("n_est"))

@@ -63,6 +63,17 @@ def test_heavy_hitters_bounds(spark):
         assert exact[w] <= est <= exact[w] + eps * n_total
 
 
+def test_heavy_hitters_of_few_rows_in_many_partitions(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "word string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert sorted(tuple(r) for r in sketches.heavy_hitters(df, 0.5, 0.1).collect()) == [("a", 2)]
+        assert sketches.heavy_hitters(df.limit(0)).count() == 0
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_approx_distinct_and_quantiles(spark):
     df = spark.createDataFrame([(i % 3, f"w{i % 997}", i / 1000.0) for i in range(6000)], "g long, word string, v double")
     est = {r["g"]: r["estimate"] for r in sketches.approx_distinct(df, "word", "g").collect()}

@@ -20,9 +20,12 @@ from corpuslab.llm.text import slices
 #: Kinds in the order that breaks ties between spans with one start.
 KINDS = ("email", "ip", "card", "phone", "iban", "local_phone")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+#: What may stand before an address's ``@``, and the rest of the address.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+AT_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
+#: Digits are taken whole or not at all, so a run that starts no match is read once.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?0?[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4}(?![\w-])")
@@ -38,6 +41,8 @@ NEAR = 40
 FORM, CHECKSUM, WORD, ENOUGH = 0.3, 0.5, 0.4, 0.6
 
 _DIGITS = re.compile("[0-9]")
+#: Letters as numbers from 10 for A.
+_NUMBERS = {ord("A") + i: str(10 + i) for i in range(26)}
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -48,7 +53,7 @@ def luhn(digits: list[int]) -> bool:
 def mod_97(code: str) -> bool:
     """Whether an account number's check digits are right."""
     code = code.replace(" ", "")
-    return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    return 15 <= len(code) <= 34 and int((code[4:] + code[:4]).translate(_NUMBERS)) % 97 == 1
 
 
 def _accounts(text: str) -> Iterator[tuple[int, int]]:
@@ -67,6 +72,21 @@ def _accounts(text: str) -> Iterator[tuple[int, int]]:
         at = end or m.start() + 1
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Where e-mail addresses start and end.
+
+    They are sought from their ``@`` backwards, so that long runs of letters
+    without one cost no more than other text.
+    """
+    at = 0
+    for m in AT_HOST.finditer(text):
+        before = text[at : m.start()]
+        size = len(before) - len(before.rstrip(MAILBOX))
+        if size:
+            yield m.start() - size, m.end()
+        at = m.end() if size else m.start() + 1
+
+
 def _is_ip(match: re.Match) -> bool:
     parts = (p.lstrip("0") for p in match[0].split("."))
     return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
@@ -88,22 +108,27 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
 
     Matches of one kind don't overlap; one that fails its check is dropped
     and, but for account numbers, not tried again from another place. Spans of the two kinds that need
-    context don't overlap any other span.
+    context don't overlap any other span. The time is in proportion to the
+    text's length, whatever it holds.
     """
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        found += [(start, 0, end) for start, end in _addresses(text)]
     if _DIGITS.search(text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if _is_ip(m)]
         found += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if _is_card(m)]
         if "+" in text:
             found += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if _is_phone(m)]
+        taken = bytearray(len(text))
+        for start, _, end in found:
+            taken[start:end] = b"\1" * (end - start)
         for kind, spans in ((4, _accounts(text)), (5, (m.span() for m in LOCAL_PHONE.finditer(text)))):
             for start, end in spans:
                 around = text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR]
                 score = FORM + CHECKSUM * (kind == 4) + WORD * bool(CONTEXT[KINDS[kind]].search(around))
-                if score >= (ENOUGH if kind == 5 else CHECKSUM + FORM) and not any(a < end and start < b for a, _, b in found):
+                if score >= (ENOUGH if kind == 5 else CHECKSUM + FORM) and taken.find(1, start, end) < 0:
                     found.append((start, kind, end))
+                    taken[start:end] = b"\1" * (end - start)
     return [(a, KINDS[kind], b) for a, kind, b in sorted(found)]
 
 
@@ -114,7 +139,7 @@ def personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -
     """The spans of personal data in each text: ``spans`` has kind, start and end in code points, end exclusive.
 
     One row for each input row, repeated and null keys included. A null or
-    empty text has no spans.
+    empty text has no spans; a very long one is searched whole.
     """
     kind = docs.schema[key].dataType.simpleString()
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

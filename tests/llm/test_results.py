@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -154,6 +155,40 @@ def test_personal_data():
     ]
 
 
+def _plain_spans(text: str) -> list[tuple[int, int, int]]:
+    """The four kinds that need no context, each by one plain pattern."""
+    plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+    found = []
+    for kind, pattern in enumerate(plain):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            double = [int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))]
+            if [True, kind == 1 and all(int(p) <= 255 for p in m[0].split(".")), 12 <= len(digits) <= 19 and sum(double) % 10 == 0, 9 <= len(digits) <= 15][kind]:
+                found.append((m.start(), kind, m.end()))
+    return sorted(found)
+
+
+def test_spans_on_random_text(spark):
+    """Made-up strings of the signs that such spans consist of."""
+    rng = random.Random(12)
+    pieces = ["a", "b-c", "@", "@", ".", ".", "x.y", "_", "1", "25", "4111 1111 1111 1111", "10.0.0.1", "0000", "+", "+4", "(", ") ", " ", "-", "é", "😀", "\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(20_000)]
+    want = [[(pii.KINDS[k], a, b) for a, k, b in _plain_spans(t)] for t in texts]
+    assert sum(map(len, want)) > 10_000
+    assert [[(k, a, b) for a, k, b in pii.find_spans(t) if k in pii.KINDS[:4]] for t in texts] == want
+    docs = spark.createDataFrame(list(enumerate(texts[:500])), "doc_id long, text string")
+    rows = pii.personal_data(docs).select("doc_id", pii.spans_text(F.filter("spans", lambda s: s["kind"].isin(*pii.KINDS[:4]))).alias("spans")).collect()
+    assert {r.doc_id: r.spans for r in rows} == {i: ",".join(f"{k}:{a}:{b}" for k, a, b in want[i]) for i in range(500)}
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "A1", "@a.b ", "@a", "+1(", "1 ", "030 123 4567 tel ", "GB82 ", "a@b.c "])
+def test_long_runs_take_little_time(unit):
+    text = "x@y " + unit * (1_000_000 // len(unit))
+    start = time.process_time()
+    pii.find_spans(text)
+    assert time.process_time() - start < 10
+
+
 def test_account_numbers_before_other_capitals():
     """The numbers are published examples, not accounts of anyone."""
     spanish, british = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"

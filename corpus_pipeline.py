@@ -28,12 +28,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Ids may be missing or repeated, so rows are told apart by their file and
     their place in it; ``docs`` must be read from Parquet files.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
-    rows = docs.withColumn("_row", row)
-    groups = shingle_join.near_duplicates(rows, key="_row")
-    copies = groups.filter(~F.col("_row").eqNullSafe(F.col("component_id"))).select("_row.file", "_row.place")
-    placed = docs.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
-    return placed.join(copies, (F.col("_file") == F.col("file")) & (F.col("_place") == F.col("place")), "left_anti").select(docs.columns)
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", place.alias("place"))
+    groups = shingle_join.near_duplicates(docs.select(row.alias("row"), "text"), key="row")
+    copies = groups.filter(~F.col("row").eqNullSafe(F.col("component_id"))).select("row.place")
+    whole = docs.select(place.alias("place"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    return whole.join(copies, "place", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,50 +8,58 @@ to link may have more such neighbours than the list holds, so its list doubles.
 
 After two rounds a sample of vectors is compared with all others. What that
 audit finds joins the graph, and while it shows that links are missing, rounds
-go on. What the graph connects is then compared in full, in blocks of bounded
-size, so every vector's number of links is exact within its component.
+go on, each with new random orders. What the graph connects is then compared in
+full, in blocks of bounded size, so every vector's number of links is exact
+within its component.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from corpuslab.llm.components import components
 from corpuslab.session import cut_lineage
 
-#: Neighbours in a list; random orders at the start; vectors in one of their chunks.
-LIST, ORDERS, CHUNK = 8, 6, 64
+#: Neighbours in a list at first, and at most while all of them link; random orders in a round; vectors in one of their chunks.
+LIST, LONGEST, ORDERS, CHUNK = 8, 64, 6, 64
 
-#: Vectors in an audit, the share of their links that must be known, and rounds at least and at most.
-AUDITED, RECALL, ROUNDS = 512, 0.99, (2, 8)
+#: Vectors in each of an audit's two samples, and the share of its links that a sampled vector must have on average.
+AUDITED, RECALL = 1024, 0.99
+
+#: Rounds before the first audit, and rounds after which a search that still fails its audit is an error.
+ROUNDS = (2, 60)
 
 #: Vectors of one component that are compared with as many others at once.
 BLOCK = 256
 
+_Unit = Callable[[list[bytes]], np.ndarray]
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("near", pa.float64())])
 
 
-def _valid(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
-    """``key`` and the vector's bytes as 32-bit numbers; null for one that links with nothing."""
+def _valid(embeddings: DataFrame, key: str, vector: str, real: type) -> DataFrame:
+    """``key`` and the vector's bytes as numbers of type ``real``; null for one that links with nothing."""
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for v in batch.column(1):
                 x = np.array([np.nan if y is None else y for y in v.as_py()] if v.is_valid else [], np.float64)
-                out.append(x.astype(np.float32).tobytes() if len(x) and np.isfinite(x).all() and x.any() else None)
+                out.append((x + 0.0).astype(real).tobytes() if len(x) and np.isfinite(x).all() and x.any() else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["key", "vector"])
 
     return embeddings.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector")).mapInArrow(packed, "key long, vector binary")
 
 
-def _unit(vectors: list[bytes]) -> np.ndarray:
-    x = np.stack([np.frombuffer(v, np.float32) for v in vectors]).astype(np.float64)
+def _unit(vectors: list[bytes], real: type) -> np.ndarray:
+    x = np.stack([np.frombuffer(v, real) for v in vectors]).astype(np.float64)
+    x /= np.abs(x).max(1)[:, None]  # squares of very large or small numbers stay in range
     return x / np.sqrt((x * x).sum(1))[:, None]
 
 
@@ -69,16 +77,16 @@ def _sent(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)] if found else [pa.array([], f.type) for f in _EDGES], schema=_EDGES)
 
 
-def _first_neighbours(nodes: DataFrame, bits: int) -> DataFrame:
-    """Edges between vectors that stand together in random orders."""
+def _first_neighbours(nodes: DataFrame, unit: _Unit, bits: int, turn: int) -> DataFrame:
+    """Edges between vectors that stand together in random orders, which are others in each ``turn``."""
 
     def ordered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column(1).to_pylist()
             if vectors:
-                x = _unit(vectors)
+                x = unit(vectors)
                 for order in range(ORDERS):
-                    planes = np.random.default_rng(order).standard_normal((x.shape[1], bits))
+                    planes = np.random.default_rng((turn, order)).standard_normal((x.shape[1], bits))
                     place = ((x @ planes > 0) @ (1 << np.arange(bits))).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), order, np.int64) << 40 | place), *batch.columns], ["place", "id", "vector"])
 
@@ -89,19 +97,19 @@ def _first_neighbours(nodes: DataFrame, bits: int) -> DataFrame:
             vectors += batch.column(2).to_pylist()
             found = []
             while len(ids) >= CHUNK:
-                x = _unit(vectors[:CHUNK])
+                x = unit(vectors[:CHUNK])
                 found.append(_closest(np.array(ids[:CHUNK]), x @ x.T, LIST // 2))
                 del ids[: CHUNK // 2], vectors[: CHUNK // 2]
             yield _sent(found)
         if len(ids) > 1:
-            x = _unit(vectors)
+            x = unit(vectors)
             yield _sent([_closest(np.array(ids), x @ x.T, LIST // 2)])
 
     placed = nodes.select("id", "vector").mapInArrow(ordered, "place long, id long, vector binary")
     return placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id").mapInArrow(compared, "a long, b long, near double")
 
 
-def _round(graph: DataFrame, nodes: DataFrame, longest: int, link: float) -> DataFrame:
+def _round(graph: DataFrame, nodes: DataFrame, unit: _Unit, longest: int, link: float) -> DataFrame:
     """Edges among the neighbours of each node; lists are ``LIST`` long, or up to ``longest`` while all in them link."""
 
     def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +117,7 @@ def _round(graph: DataFrame, nodes: DataFrame, longest: int, link: float) -> Dat
             found = []
             for group in batch.column(0).to_pylist():
                 if len(group) > 1:
-                    x = _unit([g["vector"] for g in group])
+                    x = unit([g["vector"] for g in group])
                     found.append(_closest(np.array([g["b"] for g in group]), x @ x.T, LIST // 2))
                 if len(found) == 500:
                     yield _sent(found)
@@ -131,30 +139,48 @@ def _kept(edges: DataFrame, longest: int, link: float) -> DataFrame:
     return cut_lineage(one.withColumn("rank", rank).filter(F.col("rank") <= longest).filter((F.col("rank") <= LIST) | (F.col("near") >= link)).drop("rank"))
 
 
-def _audit(nodes: DataFrame, link: float, turn: int) -> DataFrame:
-    """All links of a sample of vectors, which changes with ``turn``."""
-    sample = nodes.orderBy(F.xxhash64("id", F.lit(turn))).limit(AUDITED).select("id", "vector").collect()
-    ids, x = np.array([r["id"] for r in sample], np.int64), _unit([bytes(r["vector"]) for r in sample])
+def _audit(nodes: DataFrame, groups: DataFrame, unit: _Unit, link: float, turn: int) -> tuple[DataFrame, float]:
+    """Links ``a, b`` between components that a sample of vectors shows to be missing, and the share of its links that are known.
+
+    One sample is of all vectors and one has a vector of each component, so
+    that a large group can't hide what is missing elsewhere. The share is the
+    mean over vectors that have links, in the sample where it is lower.
+    """
+    placed = cut_lineage(nodes.select("id", "vector").join(groups, "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component")))
+    samples = [some.orderBy(F.xxhash64("id", F.lit(turn))).limit(AUDITED).collect() for some in (placed, placed.filter("id = component"))]
+    ids, of = (np.array([r[c] for sample in samples for r in sample], np.int64) for c in ("id", "component"))
+    x = unit([bytes(r["vector"]) for sample in samples for r in sample])
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, lost = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                own = batch.column(0).to_numpy()
-                near = _unit(batch.column(1).to_pylist()) @ x.T
-                i, j = np.nonzero((near >= link) & (own[:, None] != ids))
-                yield _sent([(np.concatenate([own[i], ids[j]]), np.concatenate([ids[j], own[i]]), np.tile(near[i, j], 2))])
-
-    return cut_lineage(nodes.select("id", "vector").mapInArrow(compared, "a long, b long, near double").distinct())
-
-
-def _link_counts(groups: DataFrame, nodes: DataFrame, link: float) -> DataFrame:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                own, component = part.column(0).to_numpy(), part.column(2).to_numpy()
+                near = (unit(part.column(1).to_pylist()) @ x.T >= link) & (own[:, None] != ids)
+                away = near & (component[:, None] != of)
+                links += near.sum(0)
+                lost += away.sum(0)
+                i, j = np.nonzero(away)
+                once = np.unique(np.stack([component[i], j]), axis=1, return_index=True)[1]  # one link connects two components
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[j[once]], own[i[once]], *np.full((3, len(once)), -1))], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, ids, np.arange(len(ids)), links, lost)], names)
+
+    names = ["a", "b", "at", "links", "lost"]
+    seen = cut_lineage(placed.mapInArrow(compared, "a long, b long, at long, links long, lost long"))
+    counts = seen.filter("at >= 0").groupBy("at").agg(F.sum("links").alias("links"), F.sum("lost").alias("lost")).filter("links > 0").collect()  # a row for each sampled vector
+    shares = [[1 - r["lost"] / r["links"] for r in counts if (r["at"] < len(samples[0])) == first] for first in (True, False)]
+    return seen.filter("at < 0").select("a", "b"), min(float(np.mean(s)) if s else 1.0 for s in shares)
+
+
+def _link_counts(groups: DataFrame, nodes: DataFrame, unit: _Unit, link: float) -> DataFrame:
     """``id, others``: how many vectors of other nodes each node links with, in its component."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, second, group in zip(*(c.to_pylist() for c in batch.columns)):
-                x, own = _unit([g["vector"] for g in group]), np.array([g["id"] for g in group], np.int64)
+                x, own = unit([g["vector"] for g in group]), np.array([g["id"] for g in group], np.int64)
                 copies, block = np.array([g["copies"] for g in group], np.int64), np.array([g["block"] for g in group])
                 near = (x @ x.T >= link) & (own[:, None] != own)
                 if first != second:  # within a block they are counted when it meets itself
@@ -176,35 +202,38 @@ def near_duplicates(embeddings: DataFrame, *, key: str = "vec_id", vector: str =
     A vector that is null, empty or zero or holds null or non-finite numbers
     links with nothing. ``component_id`` is the smallest key that links reach,
     and the vector that has it is ``kept``. Vectors must have one length.
-    Repeated keys give repeated rows.
+    Repeated keys give repeated rows, each with its own vector's links; a null
+    key is never the smallest. If links are still missing after many rounds,
+    the search ends with an error instead of a part of the result.
     """
-    rows = cut_lineage(_valid(embeddings, key, vector))
-    nodes = cut_lineage(rows.filter("vector is not null").groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("copies")).filter("id is not null"))
+    real = np.float32 if isinstance(embeddings.schema[vector].dataType.elementType, FloatType) else np.float64
+    unit = partial(_unit, real=real)
+    rows = cut_lineage(_valid(embeddings, key, vector, real))
+    same = rows.filter("vector is not null").groupBy("vector").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    nodes = cut_lineage(same.withColumn("id", F.monotonically_increasing_id()))
     count = nodes.count()
-    graph, found = nodes.sparkSession.createDataFrame([], "a long, b long, near double"), None
+    graph = nodes.sparkSession.createDataFrame([], "a long, b long, near double")
+    groups = graph.select(F.col("a").alias("id"), F.col("b").alias("component"))
     if count > 1:
-        longest, found = 2 * LIST, graph
-        graph = _kept(_first_neighbours(nodes, max(4, count.bit_length() - 2)), longest, link)
-    groups = None
-    for turn in range(ROUNDS[1] if count > 1 else 0):
-        graph = _kept(graph.unionByName(_round(graph, nodes, longest, link)), longest, link)
-        longest *= 2
-        if turn + 1 < ROUNDS[0]:
-            continue
-        groups = components(graph.filter(F.col("near") >= link).unionByName(found))
-        truth = _audit(nodes, link, turn)
-        ends = [groups.select(F.col("id").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab"]
-        total = truth.count()
-        missing = cut_lineage(truth.join(ends[0], "a", "left").join(ends[1], "b", "left").filter("of_a is null or of_b is null or of_a <> of_b").select("a", "b", "near"))
-        lost = missing.count()
-        if lost:
-            found = found.unionByName(missing)
-            groups = components(graph.filter(F.col("near") >= link).unionByName(found))
-        if lost <= (1 - RECALL) * total:
-            break
-    if groups is None:
-        groups = components(graph)
-    placed = nodes.join(_link_counts(groups, nodes, link), "id", "left").join(groups, "id", "left")
-    known = placed.select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        longest, bits, found = 2 * LIST, max(4, count.bit_length() - 2), graph.select("a", "b")
+        for turn in range(ROUNDS[1]):
+            if turn == 0 or turn >= ROUNDS[0]:
+                graph = _kept(graph.unionByName(_first_neighbours(nodes, unit, bits, turn)), longest, link)
+            graph = _kept(graph.unionByName(_round(graph, nodes, unit, longest, link)), longest, link)
+            longest = min(2 * longest, LONGEST)
+            if turn + 1 < ROUNDS[0]:
+                continue
+            groups = components(graph.filter(F.col("near") >= link).select("a", "b").unionByName(found))
+            missing, recall = _audit(nodes, groups, unit, link, turn)
+            if not missing.isEmpty():
+                found = found.unionByName(missing)
+                groups = components(graph.filter(F.col("near") >= link).select("a", "b").unionByName(found))
+            if recall >= RECALL:
+                break
+        else:
+            raise RuntimeError(f"near vectors: only {recall:.3f} of the links are known after {ROUNDS[1]} rounds")
+    smallest = nodes.join(groups, "id").groupBy("component").agg(F.min("key").alias("smallest"))
+    placed = nodes.join(_link_counts(groups, nodes, unit, link), "id", "left").join(groups.join(smallest, "component"), "id", "left")
+    known = placed.select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "key").alias("component_id"))
     out = rows.join(known, "vector", "left").select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "key").alias("component_id"))
     return out.withColumn("kept", F.col(key) == F.col("component_id"))

@@ -68,6 +68,28 @@ def test_vectors_match_all_pairs(spark):
     assert sorted(tuple(r)[:3] for r in got.collect()) == [(i, int(near[i].sum()), group[i]) for i in range(len(x))]
 
 
+def test_pairs_beside_a_dense_group(spark):
+    """Far more vectors than an audit samples: one large group of different vectors, and pairs that are near only each other."""
+    rng = np.random.default_rng(5)
+    dense = rng.standard_normal(24) + rng.standard_normal((3000, 24)) * 0.1
+    ones = rng.standard_normal((6000, 24))
+    others = ones + rng.standard_normal(ones.shape) * 0.28
+    x = np.float32(np.concatenate([dense, ones, others]))
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    links = np.concatenate([(unit[i : i + 1000] @ unit.T >= 0.95).sum(1) - 1 for i in range(0, len(x), 1000)])
+    got = near_vectors.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"))
+    counted = np.array([r["n_links"] for r in got.orderBy("vec_id").collect()])
+    assert (counted <= links).all() and (links[3000:] > 0).sum() > 3000
+    for part in (slice(3000), slice(3000, None)):
+        assert counted[part].sum() >= 0.99 * links[part].sum()
+
+
+def test_one_key_for_different_vectors(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0 + 1e-12]), (None, [-1.0, 0.0]), (3, [-1.0, 1e-9]), (4, [1e-200, -1e-200])]
+    got = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted([(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, 3, None), (3, 1, 3, True), (4, 0, 4, True)], key=repr)
+
+
 def test_packed_ids_are_the_documents_ids(spark):
     from tokenizers import Tokenizer
 

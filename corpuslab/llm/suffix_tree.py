@@ -203,14 +203,14 @@ def _text_name(hashes: np.ndarray) -> int:
     return int(np.sum(mix(hashes + order), dtype=np.uint64).astype(np.int64))
 
 
-#: The end of a text among words, and the name under which a part's totals travel.
-_LAST, _TOTALS = np.uint64(1), np.iinfo(np.int64).min
+#: The names under which a part's numbers of different words and of all words in training travel.
+_DIFFERENT, _ALL = np.iinfo(np.int64).min, np.iinfo(np.int64).min + 1
 
 
 def word_scores(texts: DataFrame) -> tuple[DataFrame, int, int]:
-    """Scores by word frequencies for each different text of ``text, training``: ``name, logs, n_known``; training tokens and different ones.
+    """Scores by word frequencies for each different text with words of ``text, training``: ``name, logs, n_known``; training words and different ones.
 
-    ``logs`` is the sum of log10(count + 0.1). A text's end counts as a token.
+    ``logs`` is the sum of log10(count + 0.1).
     """
     parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
@@ -221,10 +221,10 @@ def word_scores(texts: DataFrame) -> tuple[DataFrame, int, int]:
             for a, b, training in zip(first[:-1].tolist(), first[1:].tolist(), part.column(1).to_pylist()):
                 own = np.sort(hashes[a:b])
                 new = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: b - a])
-                values += [own[new], [_LAST]]
-                times += [np.diff(np.append(new, b - a)), [1]]
+                values.append(own[new])
+                times.append(np.diff(np.append(new, b - a)))
                 names.append(_text_name(hashes[a:b]))
-                sizes.append((len(new) + 1, training))
+                sizes.append((len(new), training))
             count = np.array([s for s, _ in sizes])
             values = np.concatenate(values).astype(np.uint64)
             yield dealt(parts, (values % np.uint64(parts)).astype(np.int64), np.repeat(np.array(names, np.int64), count), np.repeat(np.array([t for _, t in sizes], np.uint32), count), values, np.concatenate(times).astype(np.uint32))
@@ -233,14 +233,16 @@ def word_scores(texts: DataFrame) -> tuple[DataFrame, int, int]:
         for names, training, values, times in gathered(batches):
             order = np.lexsort((names, values))
             names, training, values, times = names[order], training[order], values[order], times[order].astype(np.int64)
-            new = np.append(True, values[1:] != values[:-1])
+            new = np.append(True, values[1:] != values[:-1])[: len(values)]
+            if not len(new):
+                continue
             count = np.add.reduceat(times * training, np.flatnonzero(new))
             seen = count[np.cumsum(new) - 1]
             once = np.append(True, new[1:] | (names[1:] != names[:-1]))  # copies of a text have the same scores
             own, of = np.unique(names[once], return_inverse=True)
-            logs = np.append(np.bincount(of, (times * np.log10(seen + 0.1))[once]), (count > 0).sum())
-            known = np.append(np.bincount(of, (times * (seen > 0))[once]), count.sum())
-            own = np.append(own, _TOTALS)
+            logs = np.append(np.bincount(of, (times * np.log10(seen + 0.1))[once]), [(count > 0).sum(), count.sum()]).astype(np.float64)
+            known = np.append(np.bincount(of, (times * (seen > 0))[once]), [0, 0])
+            own = np.append(own, [_DIFFERENT, _ALL])
             yield dealt(parts, (own.view(np.uint64) % np.uint64(parts)).astype(np.int64), own, np.zeros(len(own), np.uint32), logs.view(np.uint64), known.astype(np.uint32))
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,8 +252,8 @@ def word_scores(texts: DataFrame) -> tuple[DataFrame, int, int]:
 
     back = texts.select("text", "training").mapInArrow(counted, PACKED).repartition(parts, "part").mapInArrow(looked_up, PACKED).repartition(parts, "part")
     scores = cut_lineage(back.mapInArrow(summed, "name long, logs double, n_known long"))
-    totals = scores.filter(F.col("name") == _TOTALS).agg(F.sum("n_known"), F.sum("logs")).first()
-    return scores.filter(F.col("name") != _TOTALS), int(totals[0] or 0), int(totals[1] or 0)
+    totals = {r["name"]: int(r["logs"]) for r in scores.filter(F.col("name") <= _ALL).groupBy("name").agg(F.sum("logs").alias("logs")).collect()}  # at most two rows
+    return scores.filter(F.col("name") > _ALL), totals.get(_ALL, 0), totals.get(_DIFFERENT, 0)
 
 
 def text_scores(docs: DataFrame, training: Column, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,6 +267,8 @@ def text_scores(docs: DataFrame, training: Column, *, key: str = "doc_id", text:
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).cast("int").alias("training"))
     tree = docs.sparkSession.sparkContext.broadcast(grow(texts.filter("training = 1")))
     base, tokens, different = word_scores(texts)
+    ends = texts.filter("training = 1").count()  # every text has one end, so they are counted by rows
+    tokens, different = tokens + ends, different + (ends > 0)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
@@ -278,6 +282,8 @@ def text_scores(docs: DataFrame, training: Column, *, key: str = "doc_id", text:
     kind = docs.schema[key].dataType.simpleString()
     rows = texts.select("key", "text").mapInArrow(scored, f"key {kind}, name long, n_tokens long, score double")
     unit = float(np.log10(tokens + 0.1 * (different + 1)))
+    known = F.coalesce("n_known", F.lit(0)) + F.lit(int(ends > 0))
+    logs = F.coalesce("logs", F.lit(0.0)) + F.lit(float(np.log10(ends + 0.1)))
     return rows.join(base, "name", "left").select(
-        F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * unit).alias("base_score"), "score"
+        F.col("key").alias(key), "n_tokens", known.cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), (logs - F.col("n_tokens") * unit).alias("base_score"), "score"
     )

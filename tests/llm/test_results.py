@@ -120,7 +120,7 @@ def test_token_counts_match_the_tokenizer(spark):
 
 
 def test_word_scores_match_counts(spark):
-    texts = _texts(6, 120)
+    texts = [*_texts(6, 120), "", " \n", "new"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     count = collections.Counter(w for i, t in enumerate(texts) if i % 4 for w in [*WORD.findall(t), "\n"])
     total = sum(count.values())

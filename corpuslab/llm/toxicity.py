@@ -205,7 +205,11 @@ def added_terms(rows: DataFrame) -> tuple[str, ...]:
 
 
 class Logistic:
-    """Logistic regression fitted by Newton steps; without both labels it gives about the share of label 1, and a tenth without any."""
+    """Logistic regression fitted by Newton steps; without both labels it gives about the share of label 1, and a tenth without any.
+
+    Where few texts have a term, a whole step can go far past the best weights,
+    and the next ones farther still. So a step is halved until it is no loss.
+    """
 
     def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30):
         self.weights, self.bias = None, float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 4.5)))
@@ -213,9 +217,15 @@ class Logistic:
             return
         z = np.column_stack([x, np.ones(len(x))])
         w, penalty = np.append(np.zeros(x.shape[1]), self.bias), np.append(np.full(x.shape[1], ridge), 1e-6)
+
+        def loss(w: np.ndarray) -> float:
+            return np.logaddexp(0, z @ w).sum() - y @ (z @ w) + penalty @ w**2 / 2
+
         for _ in range(steps):
             p = _sigmoid(z @ w)
             change = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(penalty), z.T @ (y - p) - penalty * w)
+            while np.abs(change).max() >= 1e-8 and loss(w + change) > loss(w):
+                change = change / 2
             w = w + change
             if np.abs(change).max() < 1e-8:
                 break

@@ -170,6 +170,14 @@ def test_quotation_is_not_abuse():
     assert x[:, [0, 2, 4]].tolist() == [[1, 1, 0], [0, 0, 1]]
 
 
+def test_weights_settle_when_few_texts_have_a_term():
+    """One text in ten has label 1 and a term, in more and more texts: whole Newton steps run away here."""
+    for n in (1000, 2000, 14_000):
+        y = (np.arange(n) < n // 10).astype(float)
+        scores = toxicity.Logistic(np.column_stack([y, np.log(2) * y]), y)(np.array([[1, np.log(2)], [0, 0]]))
+        assert scores[0] > 0.9 and scores[1] < 0.01
+
+
 def test_personal_data():
     text = "Mail a.b@c-d.org, 300.1.1.1 or 10.0.0.1; card 4111 1111 1111 1111, not 4111 1111 1111 1112; +49 (30) 1234567. IBAN GB82 WEST 1234 5698 7654 32. Call 030 123 4567"
     assert [(k, text[a:b]) for a, k, b in pii.find_spans(text)] == [

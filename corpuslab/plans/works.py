@@ -77,10 +77,12 @@ def fixed_expressions(pairs: DataFrame, lexicon: DataFrame, min_n: int = 4, min_
     with more than ``min_n`` occurrences, more than expected, a score above
     ``min_score`` and no stop word.
     """
-    counts = cut_lineage(pairs.groupBy("work_id", "word1", "word2").agg(F.count("*").alias("n")))
+    # Dealt by pair, so that the counts by work and those of all works share one shuffle.
+    by_work = pairs.repartition("word1", "word2").groupBy("work_id", "word1", "word2").agg(F.count("*").alias("n"))
+    # Stored without the works, of which a large corpus has many for each pair.
+    counts = cut_lineage(by_work.groupBy("word1", "word2").agg(F.sum("n").alias("n"), F.count("*").alias("works")))
     total = counts.select(F.sum("n")).scalar()
-    often = counts.groupBy("word1", "word2").agg(F.sum("n").alias("n"), F.count("*").alias("works")).where(F.col("n") > min_n)
-    often = remove_stop_words(often, lexicon, cols=("word1", "word2"))
+    often = remove_stop_words(counts.where(F.col("n") > min_n), lexicon, cols=("word1", "word2"))
     first = counts.groupBy("word1").agg(F.sum("n").alias("first"))
     second = counts.groupBy("word2").agg(F.sum("n").alias("second"))
     table = often.join(first, "word1").join(second, "word2").withColumn("total", total)

@@ -10,6 +10,7 @@ from math import log
 import pytest
 
 from corpuslab.plans import works
+from corpuslab.session import cut_lineage
 
 
 def test_recognition_equals_plain_python(spark):
@@ -72,3 +73,12 @@ def test_expressions_equal_plain_python(spark):
         if n > 4 and n * len(pairs) > side(0, True) * side(1, True) and score > 10.83 and "the" not in (a, b):
             want[a, b] = (n, len({w for w, *p in pairs if p == [a, b]}), pytest.approx(score))
     assert got == want and ("new", "york") in got and ("sole", "pair") in got
+
+
+def test_fixed_expressions_store_one_row_for_each_pair(spark, monkeypatch):
+    """Fifty made-up works with the same two words: what is stored doesn't grow with the works."""
+    stored = []
+    monkeypatch.setattr(works, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    pairs = spark.createDataFrame([(work, a, "b") for work in range(50) for a in "ac"], "work_id long, word1 string, word2 string")
+    works.fixed_expressions(pairs, spark.createDataFrame([("the",)], "word string"))
+    assert sorted(tuple(r) for r in stored[0].select("word1", "n", "works").collect()) == [("a", 50, 50), ("c", 50, 50)]

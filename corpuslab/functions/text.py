@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Word token: a chain of runs placed back to back. A run is letters (each with
 # its combining marks) where a single ' or ’ or . may join two letters; or
 # digits where a single ' ’ . , or ; may join two digits; or an underscore.
-# The possessive quantifiers keep Java's regex engine from deep backtracking
-# on very long lines.
-TOKEN_PATTERN = r"(?:\p{L}\p{M}*(?:['’.]\p{L}\p{M}*)*+|\p{Nd}(?:['’.,;]\p{Nd})*+|_)++"
+# Letters in a row are taken in one step, not in one step each. The possessive
+# quantifiers keep Java's regex engine from deep backtracking on very long lines.
+TOKEN_PATTERN = r"(?:\p{L}[\p{L}\p{M}]*+(?:['’.]\p{L}[\p{L}\p{M}]*+)*+|\p{Nd}++(?:['’.,;]\p{Nd}++)*+|_++)++"
 
 # The same token rule for engines without possessive quantifiers (RE2).
 TOKEN_PATTERN_RE2 = r"(?:\p{L}\p{M}*(?:['’.]\p{L}\p{M}*)*|\p{Nd}(?:['’.,;]\p{Nd})*|_)+"

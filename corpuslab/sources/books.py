@@ -66,8 +66,9 @@ def strip_carriage_return(text):
 
 
 def _starts_with_marker(text, marker: str):
-    folded = F.translate(F.ltrim(text), _UPPER, _LOWER)
-    return folded.startswith(marker.translate(str.maketrans(_UPPER, _LOWER)))
+    # Only as much of the text is folded as the marker is long.
+    folded = F.translate(F.substring(F.ltrim(text), 1, len(marker)), _UPPER, _LOWER)
+    return folded == marker.translate(str.maketrans(_UPPER, _LOWER))
 
 
 def boilerplate_bounds(

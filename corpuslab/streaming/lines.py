@@ -78,18 +78,19 @@ def apply_line_batch(
     spark = batch.sparkSession
     version = _version(batch_id)
     lines_dir, counts_dir, sig_dir = f"{root}/lines", f"{root}/counts", f"{root}/signatures"
-    rows = cut_lineage(batch.select(*BOOK_LINES.fieldNames()))
-    if rows.isEmpty():
+    rows = batch.select(*BOOK_LINES.fieldNames())
+    # Only the works are kept: the lines are read where they landed, once, when they are merged.
+    touched = cut_lineage(rows.select(F.col("work_id").alias("touched")).distinct())
+    if touched.isEmpty():
         return
 
     if store.current_version(spark, lines_dir) != version:
-        buckets = store.buckets_of(rows, lines_dir, "work_id")
+        buckets = store.buckets_of(touched, lines_dir, "touched")
         stored = store.read_buckets(spark, lines_dir, BOOK_LINES, buckets)
         merged = books.latest_lines(stored.unionByName(rows)).select(*BOOK_LINES.fieldNames())
         store.write_buckets(merged, lines_dir, "work_id", buckets, version)
 
     if store.current_version(spark, counts_dir) != version:
-        touched = rows.select(F.col("work_id").alias("touched")).distinct()
         same_work = F.col("work_id").eqNullSafe(F.col("touched"))
         lines = store.read_buckets(spark, lines_dir, BOOK_LINES, store.buckets_of(touched, lines_dir, "touched"))
         buckets = store.buckets_of(touched, counts_dir, "touched")

@@ -191,3 +191,13 @@ def test_line_batch_writes_only_its_works_buckets(spark, out_dir):
     assert before <= after and len({os.path.dirname(f) for f in after - before}) == 2  # one bucket of lines, one of counts
     L.apply_line_batch(second, 1, out_dir, stop)
     assert files() == after
+
+
+def test_a_batch_of_lines_is_not_stored_before_it_is_merged(spark, out_dir, monkeypatch):
+    from corpuslab.streaming import lines as L
+
+    stored, keep = [], L.cut_lineage
+    monkeypatch.setattr(L, "cut_lineage", lambda df: stored.append(df.columns) or keep(df))
+    stop = spark.createDataFrame([("the",)], "word string")
+    L.apply_line_batch(spark.createDataFrame([(1, 1, "red fox", T0), (2, 1, "the owl", T0)], BOOK_LINES), 0, out_dir, stop)
+    assert not any("text" in columns for columns in stored)

@@ -125,8 +125,7 @@ def marker_bounds(
     a small side computation. The result is materialised (one row per work
     with a marker) so its size is known before it is broadcast.
     """
-    text = strip_carriage_return(F.col("text"))
-    candidate = _starts_with_marker(text, start) | _starts_with_marker(text, end)
+    candidate = _starts_with_marker(F.col("text"), start) | _starts_with_marker(F.col("text"), end)
     # A few marker lines per work: shipped to every task so the line table
     # is filtered where it lies instead of being shuffled to find them.
     keys = broadcast_if_small(
@@ -163,13 +162,11 @@ def body_lines(
     """
     if bounds is None:
         bounds = marker_bounds(current, start, end)
-    cleaned = current.select(
-        "work_id", "line_no", strip_carriage_return(F.col("text")).alias("text")
-    )
+    # Cut before any text is cleaned, which is then done once for each line that stays.
     return (
-        attach_bounds(cleaned, bounds)
+        attach_bounds(current.select("work_id", "line_no", "text"), bounds)
         .where(_inside(F.col("start_line"), F.col("end_line")) & F.col("text").isNotNull())
-        .select("work_id", "line_no", "text")
+        .select("work_id", "line_no", strip_carriage_return(F.col("text")).alias("text"))
     )
 
 
